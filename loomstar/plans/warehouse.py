@@ -23,7 +23,10 @@ PARTITION_COLUMNS = {"fact_labor_metrics": ["time_id"]}
 
 def read_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
     """Read each table with its declared schema, so partition columns keep their types."""
-    return {name: spark.read.schema(SCHEMAS[name]).parquet(path) for name, path in paths.items()}
+    return {
+        name: spark.read.schema(SCHEMAS[name]).parquet(path).select(*[c.split(" ")[0] for c in _columns(name)])
+        for name, path in paths.items()
+    }
 
 
 @dataclass
