@@ -45,7 +45,7 @@ def request_text(request: Column | str) -> Column:
 
 def request_date_error(text: Column) -> Column:
     """'format' unless YYYY-MM-DD, 'invalid' when no real date (year 0000, Feb 30), else NULL."""
-    parsed = F.try_to_date(text, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(~text.rlike(DATE_SHAPE), F.lit("format"))
@@ -68,7 +68,7 @@ def effective_date(title_date: Column, request: Column | str, today: _dt.date =
     )
     date = (
         F.when(title_date.isNotNull(), title_date)
-        .when(req.isNotNull(), F.when(err.isNull(), F.try_to_date(req, F.lit("yyyy-MM-dd"))))
+        .when(req.isNotNull(), F.when(err.isNull(), F.try_to_date(req, "yyyy-MM-dd")))
         .otherwise(F.lit(today))
     )
     error = F.when(title_date.isNull() & req.isNotNull(), err)

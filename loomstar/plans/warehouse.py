@@ -81,9 +81,9 @@ class WarehouseStore:
 def _columns(name: str) -> list[str]:
     out, depth, cur = [], 0, ""
     for ch in SCHEMAS[name]:
-        if ch == "<":
+        if ch in "<(":
             depth += 1
-        elif ch == ">":
+        elif ch in ">)":
             depth -= 1
         if ch == "," and depth == 0:
             out.append(cur.strip())
