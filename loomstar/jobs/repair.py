@@ -90,3 +90,10 @@ def repair_dimensions(spark: SparkSession, base_dir: str, out_dir: str | None =
     repaired = repair.repair_dimensions(tables, cut=cut_lineage)
     written = store.commit({t: repaired[t] for t in ["dim_location", "dim_factory", "dim_product", "fact_labor_metrics"]})
     return written["fact_labor_metrics"]
+
+
+def factory_member_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Factory members that are probably one factory, as connected components."""
+    from loomstar.operators.clusters import factory_member_clusters as clusters
+
+    return clusters(read_table(spark, base_dir, "dim_factory"), read_table(spark, base_dir, "dim_location"), _facts(spark, base_dir))
