@@ -23,11 +23,10 @@ from loomstar.operators.keys import assign_surrogate_keys, max_id
 
 GRAIN_TEXT = ["factory_name", "product_type"] + DIM_LOCATION_FIELDS
 FACT_COLUMNS = ["fact_id"] + GRAIN_IDS + MEASURES
-_HUNDREDTH = F.lit(Decimal("0.01"))
 
 
 def _exact_share(total: Column, pct: Column) -> Column:
-    return total.cast("decimal(12,0)") * pct * _HUNDREDTH
+    return total.cast("decimal(12,0)") * pct * F.lit(Decimal("0.01"))
 
 
 def measure_aggregates() -> list[Column]:
