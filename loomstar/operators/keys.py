@@ -1,9 +1,11 @@
 """Surrogate keys that are dense, deterministic and grow with each load.
 
-A global row_number would run in one task. Instead new rows are range-partitioned on their
-natural key, numbered inside each range, and shifted by the row counts of the ranges before
-them. Only one number per range reaches the driver. The ranged rows are checkpointed first, so
-a recomputation after a lost executor sees the same ranges and gives the same ids.
+A global row_number would run in one task. Instead new rows are spread over buckets by a hash
+of their natural key, numbered inside each bucket in key order, and shifted by the row counts
+of the buckets before them. Only one count per bucket reaches the driver. Because bucket and
+order depend on the key alone, a recomputation after a lost executor gives every row the same
+id again, with no checkpoint needed. Ids are not hashes: they are consecutive integers above
+the stored maximum.
 """
 
 from __future__ import annotations
@@ -11,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstar.session import cut_lineage
-
 
 def max_id(df: DataFrame, id_col: str) -> int:
     """The largest stored id, 0 for an empty table (one aggregate value to the driver)."""
@@ -25,33 +25,27 @@ def assign_surrogate_keys(
     id_col: str,
     order_cols: list[str],
     start_after: int,
-    num_ranges: int | None = None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
-    """Give every row an id start_after + 1, start_after + 2, ... in order of order_cols.
+    """Give every row an id start_after + 1, start_after + 2, ... (bucket by bucket, key order within).
 
     order_cols must identify a row; ties would make the numbering depend on arrival order.
     """
     spark = rows.sparkSession
-    n = num_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = cut_lineage(
-        rows.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols]).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
-    counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
+    n = num_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(n)).cast("int")
+    bucketed = rows.withColumn("_bucket", bucket)
+    counts = sorted((r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect())
+    if not counts:
+        return rows.withColumn(id_col, F.lit(None).cast("long"))
     offsets, running = [], start_after
-    for rng, cnt in counts:
-        offsets.append((rng, running))
+    for b, cnt in counts:
+        offsets.append((b, running))
         running += cnt
-    if not offsets:
-        return ranged.drop("_range").withColumn(id_col, F.lit(None).cast("long"))
-    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
-    w = Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    offset_df = spark.createDataFrame(offsets, "_bucket int, _offset long")
+    w = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return (
-        ranged.join(F.broadcast(offset_df), "_range")
+        bucketed.join(F.broadcast(offset_df), "_bucket")
         .withColumn(id_col, (F.col("_offset") + F.row_number().over(w)).cast("long"))
-        .drop("_range", "_offset")
+        .drop("_bucket", "_offset")
     )
-
-
-__all__ = ["assign_surrogate_keys", "max_id"]

@@ -28,6 +28,7 @@ from loomstar.operators.keys import assign_surrogate_keys
 from loomstar.plans.imports import load_imports
 from loomstar.plans.ingest import _import_dates
 from loomstar.plans.warehouse import WarehouseStore
+from loomstar.session import cut_lineage
 from loomstar.sources.tables import SCHEMAS
 
 
@@ -81,7 +82,7 @@ class ReportStream:
         touched = dated.filter(F.col("batch_id") == batch_id).select("time_date").filter("time_date IS NOT NULL").distinct()
         candidates = dated.join(touched, "time_date", "left_semi")
         landed = self._read(self.landing, SCHEMAS["report_rows"]).join(candidates.select("source_id"), "source_id", "left_semi")
-        conformed = conform_rows(landed, ["source_id", "row_no"])
+        conformed = cut_lineage(conform_rows(landed, ["source_id", "row_no"]))
         overflow = quarantine(conformed, numbers_only=True).select("source_id").distinct()
         loadable = candidates.join(overflow, "source_id", "left_anti")
         ordered = assign_surrogate_keys(loadable, "import_seq", ["received_at", "source_id"], 0)
