@@ -67,31 +67,71 @@ def normalized_aliases(column: str) -> list[str]:
     return out
 
 
+def _alias_maps() -> tuple[dict[str, int], dict[str, int], dict[str, int]]:
+    """Lookup tables: exact alias -> column index and alias rank; normalized alias -> column index.
+
+    Every alias and every normalized alias belongs to exactly one column, so one lookup per
+    cell tags it with the only column it can feed.
+    """
+    exact_col, exact_rank, loose_col = {}, {}, {}
+    for idx, (col, aliases) in enumerate(COLUMN_ALIASES.items()):
+        for rank, alias in enumerate(aliases, start=1):
+            exact_col[alias] = idx
+            exact_rank[alias] = rank
+        for norm in normalized_aliases(col):
+            loose_col[norm] = idx
+    return exact_col, exact_rank, loose_col
+
+
+def _map_literal(d: dict) -> Column:
+    return F.create_map(*[x for k, v in d.items() for x in (F.lit(k), F.lit(v))])
+
+
 def annotated_cells(cells: Column) -> Column:
-    """cells with each header's normalized form and whether the value is non-blank."""
-    return F.transform(
+    """cells tagged with the column each can feed: exact alias rank, loose column, non-blank."""
+    exact_col, exact_rank, loose_col = _alias_maps()
+    ec, er, lc = _map_literal(exact_col), _map_literal(exact_rank), _map_literal(loose_col)
+    tagged = F.transform(
         cells,
         lambda c: F.struct(
-            c["header"].alias("h"),
             c["value"].alias("v"),
-            normalize_header(c["header"]).alias("n"),
+            F.coalesce(F.element_at(ec, c["header"]), F.lit(-1)).alias("ec"),
+            F.coalesce(F.element_at(er, c["header"]), F.lit(0)).alias("er"),
+            F.coalesce(F.element_at(lc, normalize_header(c["header"])), F.lit(-1)).alias("lc"),
             (~is_blank_ws(c["value"])).alias("ok"),
         ),
     )
+    return F.filter(tagged, lambda c: c["lc"] >= 0)
 
 
-def _exact_match(alias: str):
+def _exact_rank(idx: int, rank: int):
     def match(c: Column) -> Column:
-        return (c["h"] == F.lit(alias)) & c["ok"]
+        return (c["ec"] == F.lit(idx)) & (c["er"] == F.lit(rank)) & c["ok"]
+
+    return match
+
+
+def _of_column(idx: int):
+    def match(c: Column) -> Column:
+        return c["lc"] == F.lit(idx)
 
     return match
 
 
 def resolve_column(cells2: Column, column: str) -> Column:
-    """The raw value feeding one staging column, from annotated cells."""
-    exact = [F.try_element_at(F.filter(cells2, _exact_match(a)), F.lit(1))["v"] for a in COLUMN_ALIASES[column]]
-    norms = normalized_aliases(column)
-    loose = F.try_element_at(F.filter(cells2, lambda c: c["n"].isin(norms)), F.lit(-1))["v"]
+    """The raw value feeding one staging column, from tagged cells.
+
+    A cell matching an alias exactly also matches it after normalizing, so the cells of a
+    column are those tagged with it; the exact pick is the first non-blank one by alias rank,
+    else the last cell of the column, blank or not.
+    """
+    idx = STAGING_COLUMNS.index(column)
+    mine = F.filter(cells2, _of_column(idx))
+    exact = [
+        F.try_element_at(F.filter(mine, _exact_rank(idx, rank)), F.lit(1))["v"]
+        for rank in range(1, len(COLUMN_ALIASES[column]) + 1)
+    ]
+    loose = F.try_element_at(mine, F.lit(-1))["v"]
     return F.coalesce(*exact, loose)
 
 
