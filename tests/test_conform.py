@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from loomstar.operators.conform import STAGING_COLUMNS, conform_rows, quarantine
-from tests.reference_conform import conform_record
+from tests.rowwise_conform import conform_record
 
 CELL_SCHEMA = "source_id string, row_no long, title string, cells array<struct<header:string,value:string>>"
 
