@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 # White space as spreadsheet tooling strips it: ASCII white space, vertical tab, every Unicode
 # separator (Zs, Zl, Zp) and the byte-order mark.
 WS = r"[\s\x0B\p{Z}\x{FEFF}]"
-_EDGE_WS = f"^{WS}+|{WS}+\\z"
+# The same set spelled out, for btrim, which is cheaper than a regular expression: tab, line
+# feed, vertical tab, form feed, carriage return, space, no-break space, ogham space mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space, byte-order mark.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove broad white space at both ends; inner spaces stay."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -88,29 +88,27 @@ def _map_literal(d: dict) -> Column:
 
 
 def annotated_cells(cells: Column) -> Column:
-    """cells tagged with the column each can feed: exact alias rank, loose column, non-blank."""
+    """cells tagged with the column each can feed (lc), its exact alias rank (er, 0 if none),
+    its position and whether its value is non-blank; cells feeding no column are dropped.
+
+    A header is normalized only when it is not an exact alias, so the common case costs two
+    map lookups and no regular expression.
+    """
     exact_col, exact_rank, loose_col = _alias_maps()
     ec, er, lc = _map_literal(exact_col), _map_literal(exact_rank), _map_literal(loose_col)
     tagged = F.transform(
         cells,
-        lambda c: F.struct(
-            c["value"].alias("v"),
-            F.coalesce(F.element_at(ec, c["header"]), F.lit(-1)).alias("ec"),
+        lambda c, i: F.struct(
+            F.coalesce(F.element_at(ec, c["header"]), F.element_at(lc, normalize_header(c["header"])), F.lit(-1)).alias("lc"),
             F.coalesce(F.element_at(er, c["header"]), F.lit(0)).alias("er"),
-            F.coalesce(F.element_at(lc, normalize_header(c["header"])), F.lit(-1)).alias("lc"),
+            i.alias("pos"),
+            c["value"].alias("v"),
             (~is_blank_ws(c["value"])).alias("ok"),
         ),
     )
     return F.filter(tagged, lambda c: c["lc"] >= 0)
 
 
-def _exact_rank(idx: int, rank: int):
-    def match(c: Column) -> Column:
-        return (c["ec"] == F.lit(idx)) & (c["er"] == F.lit(rank)) & c["ok"]
-
-    return match
-
-
 def _of_column(idx: int):
     def match(c: Column) -> Column:
         return c["lc"] == F.lit(idx)
@@ -118,21 +116,22 @@ def _of_column(idx: int):
     return match
 
 
+def _exact_nonblank(c: Column) -> Column:
+    return (c["er"] > F.lit(0)) & c["ok"]
+
+
 def resolve_column(cells2: Column, column: str) -> Column:
     """The raw value feeding one staging column, from tagged cells.
 
     A cell matching an alias exactly also matches it after normalizing, so the cells of a
-    column are those tagged with it; the exact pick is the first non-blank one by alias rank,
-    else the last cell of the column, blank or not.
+    column are those tagged with it. The exact pick is the non-blank exact cell of lowest alias
+    rank (then position); failing that, the column's last cell, blank or not.
     """
     idx = STAGING_COLUMNS.index(column)
     mine = F.filter(cells2, _of_column(idx))
-    exact = [
-        F.try_element_at(F.filter(mine, _exact_rank(idx, rank)), F.lit(1))["v"]
-        for rank in range(1, len(COLUMN_ALIASES[column]) + 1)
-    ]
+    exact = F.array_min(F.filter(mine, _exact_nonblank))["v"]
     loose = F.try_element_at(mine, F.lit(-1))["v"]
-    return F.coalesce(*exact, loose)
+    return F.coalesce(exact, loose)
 
 
 def resolved_values(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
