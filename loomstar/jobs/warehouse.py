@@ -51,12 +51,13 @@ def process_import(
     """
     store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "warehouse"), base_dir)
     before = store.tables()
-    after = _process_import(before, p_date)
+    pending = store.begin()
+    after = _process_import(before, p_date, put=pending.put)
     if strict:
         bad = new_member_violations(before, after)
         if bad is not None and bad.limit(1).count() > 0:
             raise LoadRejected(f"load of {p_date} rejected: new members exceed column limits")
-    written = store.commit(after)
+    written = pending.commit()
     return facts_with_member_text(written, p_date).drop("time_date")
 
 

@@ -61,21 +61,43 @@ class WarehouseStore:
     def tables(self) -> dict[str, DataFrame]:
         return read_tables(self.spark, self.paths())
 
+    def begin(self) -> "PendingVersion":
+        """Start a new version; tables put into it are invisible until it commits."""
+        seq, state = self.head()
+        return PendingVersion(self, seq + 1, dict(state["paths"]))
+
     def commit(self, changed: dict[str, DataFrame], progress=None) -> dict[str, DataFrame]:
         """Write the changed tables into a new version folder, then record the commit."""
-        seq, state = self.head()
-        new_seq = seq + 1
-        paths = dict(state["paths"])
+        pending = self.begin()
         for name, df in changed.items():
-            path = f"{self.root.rstrip('/')}/v{new_seq:08d}/{name}"
-            writer = df.select(*[c.split(" ")[0] for c in _columns(name)]).write.mode("errorifexists")
-            parts = PARTITION_COLUMNS.get(name)
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(path)
-            paths[name] = path
-        write_commit(self.spark, self._commits(), new_seq, json.dumps({"paths": paths, "progress": progress}))
-        return read_tables(self.spark, paths)
+            pending.put(name, df)
+        return pending.commit(progress)
+
+
+@dataclass
+class PendingVersion:
+    """A version being written. put() writes a table and returns it read back, so later steps
+    of the same load build on the written copy instead of recomputing it."""
+
+    store: WarehouseStore
+    seq: int
+    paths: dict[str, str]
+
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        path = f"{self.store.root.rstrip('/')}/v{self.seq:08d}/{name}"
+        writer = df.select(*[c.split(" ")[0] for c in _columns(name)]).write.mode("errorifexists")
+        parts = PARTITION_COLUMNS.get(name)
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(path)
+        self.paths[name] = path
+        return read_tables(self.store.spark, {name: path})[name]
+
+    def commit(self, progress=None) -> dict[str, DataFrame]:
+        write_commit(
+            self.store.spark, self.store._commits(), self.seq, json.dumps({"paths": self.paths, "progress": progress})
+        )
+        return read_tables(self.store.spark, self.paths)
 
 
 def _columns(name: str) -> list[str]:

@@ -90,8 +90,9 @@ class ReportStream:
             "import_seq", F.col("row_no").alias("row_order"), "time_date", *STAGING_COLUMNS
         )
         tables = self.store.tables()
-        loaded = load_imports(tables, rows, ordered.select("import_seq", "time_date"))
-        self.store.commit(loaded, progress=batch_id)
+        pending = self.store.begin()
+        load_imports(tables, rows, ordered.select("import_seq", "time_date"), put=pending.put)
+        pending.commit(progress=batch_id)
 
 
 def run_available(store: WarehouseStore, rows_path: str, sources_path: str, today: _dt.date = DEFAULT_TODAY) -> dict[str, DataFrame]:
