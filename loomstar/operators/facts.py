@@ -20,6 +20,7 @@ from loomstar.operators.canonical import (
     fact_eligible_rows,
 )
 from loomstar.operators.keys import assign_surrogate_keys, max_id
+from loomstar.session import cut_lineage
 
 GRAIN_TEXT = ["factory_name", "product_type"] + DIM_LOCATION_FIELDS
 FACT_COLUMNS = ["fact_id"] + GRAIN_IDS + MEASURES
@@ -125,6 +126,9 @@ def upsert_facts(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
     snapshot dates present in the batch are joined; every other date passes through without a
     shuffle, filtered by a broadcast list of the batch's time ids (one per date).
     """
+    # The batch is aggregated already, far smaller than its rows; materializing it once keeps
+    # the date list, the merge and the final union from each recomputing it.
+    new_facts = cut_lineage(new_facts)
     batch_times = new_facts.select("time_id").distinct()
     untouched = facts.join(F.broadcast(batch_times), "time_id", "left_anti")
     touched = facts.join(F.broadcast(batch_times), "time_id", "left_semi")

@@ -3,9 +3,10 @@
 A global row_number would run in one task. Instead new rows are spread over buckets by a hash
 of their natural key, numbered inside each bucket in key order, and shifted by the row counts
 of the buckets before them. Only one count per bucket reaches the driver. Because bucket and
-order depend on the key alone, a recomputation after a lost executor gives every row the same
-id again, with no checkpoint needed. Ids are not hashes: they are consecutive integers above
-the stored maximum.
+order depend on the key alone, a recomputation gives every row the same id again. The rows are
+checkpointed once before counting, so the plan that produced them (often joins and
+aggregations over a whole import) runs once, not once for the counts and again for the ids.
+Ids are not hashes: they are consecutive integers above the stored maximum.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomstar.session import cut_lineage
+
 
 def max_id(df: DataFrame, id_col: str) -> int:
     """The largest stored id, 0 for an empty table (one aggregate value to the driver)."""
@@ -34,7 +37,7 @@ def assign_surrogate_keys(
     spark = rows.sparkSession
     n = num_buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(n)).cast("int")
-    bucketed = rows.withColumn("_bucket", bucket)
+    bucketed = cut_lineage(rows.withColumn("_bucket", bucket))
     counts = sorted((r["_bucket"], r["count"]) for r in bucketed.groupBy("_bucket").count().collect())
     if not counts:
         return rows.withColumn(id_col, F.lit(None).cast("long"))
