@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loomstar.functions.text import WS, _col, strip_ws
+from loomstar.functions.text import _col, strip_ws
 
 INT_PATTERN = r"^[+-]?[0-9]+"
 NUM_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -72,4 +72,4 @@ def lenient_percent(raw: Column | str) -> Column:
     return parse_percent_cell(raw)["value"]
 
 
-__all__ = ["WS", "INT_PATTERN", "NUM_PATTERN", "parse_int_cell", "parse_percent_cell", "lenient_int", "lenient_percent"]
+__all__ = ["INT_PATTERN", "NUM_PATTERN", "parse_int_cell", "parse_percent_cell", "lenient_int", "lenient_percent"]

@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomstar.operators.canonical import DIM_LOCATION_FIELDS, FACTORY_ATTRIBUTES, GRAIN_IDS, MEASURES
+from loomstar.operators.canonical import FACTORY_ATTRIBUTES, GRAIN_IDS, MEASURES
 from loomstar.operators.facts import FACT_COLUMNS
 
 

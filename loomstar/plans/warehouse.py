@@ -115,3 +115,13 @@ def _columns(name: str) -> list[str]:
     if cur.strip():
         out.append(cur.strip())
     return out
+
+
+def init_warehouse(spark: SparkSession, root: str) -> WarehouseStore:
+    """A new store at root whose first version holds the six tables, empty, with their schemas."""
+    from loomstar.sources.tables import empty_table
+
+    store = WarehouseStore(spark, root, {})
+    if store.head()[0] == 0:
+        store.commit({name: empty_table(spark, name) for name in WAREHOUSE_TABLES})
+    return store
