@@ -3,11 +3,14 @@
 Two streams share one warehouse store:
 
 1. report rows land as they arrive (append-only; a redelivered record is dropped later, since
-   records are keyed by source and row number);
+   records are keyed by source and row number), partitioned by the report month named in
+   their title, or 'none' when the title names no month;
 2. report sources trigger loads. A source is registered after its rows, so when a source
    arrives its rows are in the landing table. Each micro-batch re-derives the measures of
    the snapshot dates it touches from every source of those dates seen so far, in order of
-   received_at then source_id, and upserts them. A late correction, or a late-arriving
+   received_at then source_id, and upserts them. A source's date is its title month whenever
+   the title names one, so a batch reads only the landing partitions of the months it
+   touches plus 'none', not the whole history. A late correction, or a late-arriving
    earlier report, therefore lands in the right order, and stored fact ids stay stable.
 
 Each batch commits the warehouse with its batch id as progress; a restarted stream skips
@@ -22,7 +25,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.functions.dates import DEFAULT_TODAY
+from loomstar.functions.dates import DEFAULT_TODAY, report_date
 from loomstar.operators.conform import STAGING_COLUMNS, conform_rows, quarantine
 from loomstar.operators.keys import assign_surrogate_keys
 from loomstar.plans.imports import load_imports
@@ -32,6 +35,10 @@ from loomstar.session import cut_lineage
 from loomstar.sources.tables import SCHEMAS
 
 
+def _title_month(title):
+    return F.coalesce(F.date_format(report_date(title), "yyyy-MM"), F.lit("none"))
+
+
 class ReportStream:
     """Wires the two streams to a warehouse store rooted at store.root."""
 
@@ -54,8 +61,10 @@ class ReportStream:
     def land_rows(self, rows_path: str, trigger: dict | None = None):
         """Start the stream appending raw report rows to the landing table."""
         stream = self.spark.readStream.schema(SCHEMAS["report_rows"]).parquet(rows_path)
+        stream = stream.withColumn("title_month", _title_month(F.col("title")))
         writer = (
             stream.writeStream.format("parquet")
+            .partitionBy("title_month")
             .option("path", self.landing)
             .option("checkpointLocation", f"{self.checkpoints}/rows")
             .outputMode("append")
@@ -81,7 +90,14 @@ class ReportStream:
         )
         touched = dated.filter(F.col("batch_id") == batch_id).select("time_date").filter("time_date IS NOT NULL").distinct()
         candidates = dated.join(touched, "time_date", "left_semi")
-        landed = self._read(self.landing, SCHEMAS["report_rows"]).join(candidates.select("source_id"), "source_id", "left_semi")
+        # One value per touched snapshot month: bounded by the calendar.
+        months = [r[0] for r in touched.select(F.date_format("time_date", "yyyy-MM")).distinct().collect()] + ["none"]
+        landed = (
+            self._read(self.landing, SCHEMAS["report_rows"] + ", title_month STRING")
+            .filter(F.col("title_month").isin(months))
+            .drop("title_month")
+            .join(candidates.select("source_id"), "source_id", "left_semi")
+        )
         conformed = cut_lineage(conform_rows(landed, ["source_id", "row_no"]))
         overflow = quarantine(conformed, numbers_only=True).select("source_id").distinct()
         loadable = candidates.join(overflow, "source_id", "left_anti")
