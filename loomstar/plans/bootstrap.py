@@ -75,3 +75,10 @@ def bootstrap_load(staging: DataFrame, snapshot: _dt.date = BOOTSTRAP_DATE, load
         "dim_product": dim_product,
         "fact_labor_metrics": facts,
     }
+
+
+MONTH_KEY_LOOKUP_SQL = """
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+  CASE WHEN count(*) = 1 THEN min(time_id) END AS time_id, count(*) AS row_count
+FROM dim_time GROUP BY year, month
+"""
