@@ -117,7 +117,7 @@ def canonical_location_columns(rules: RuleSet = DEFAULT_RULES, country_from: str
     return out
 
 
-def complete_location(df_cols: list[str] | None = None) -> Column:
+def complete_location() -> Column:
     """All six staged location fields non-blank after trimming spaces, before canonicalizing."""
     cond = F.lit(True)
     for c in LOCATION_FIELDS:

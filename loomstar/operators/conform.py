@@ -167,10 +167,6 @@ def conform_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return typed.dropDuplicates(key) if key else typed
 
 
-def staging_columns(conformed: DataFrame) -> list[Column]:
-    return [F.col(c) for c in STAGING_COLUMNS]
-
-
 # Character limits the warehouse puts on canonical location and product text.
 TEXT_LIMITS = {"address": 255, "city": 100, "state": 100, "country_region": 100, "postal_code": 50, "region": 50}
 PRODUCT_LIMIT = 100
