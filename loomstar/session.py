@@ -59,11 +59,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python file APIs can read a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asking Hadoop's file system so any cluster store works."""
     jvm = spark.sparkContext._jvm
@@ -125,7 +120,6 @@ __all__ = [
     "checkpoint_root",
     "scratch_path",
     "cut_lineage",
-    "local_path",
     "path_exists",
     "write_commit",
     "latest_commit",
