@@ -52,3 +52,31 @@ def assign_surrogate_keys(
         .withColumn(id_col, (F.col("_offset") + F.row_number().over(w)).cast("long"))
         .drop("_bucket", "_offset")
     )
+
+
+def assign_ordinals(rows: DataFrame, id_col: str, order_cols: list[str], start_after: int = 0) -> DataFrame:
+    """Number rows start_after + 1, start_after + 2, ... in the global order of order_cols.
+
+    Used where the number is an order, such as the sequence in which imports apply. Rows are
+    range-partitioned on the order columns, so every partition holds a contiguous key range;
+    each is numbered in order and shifted by the counts of the partitions before it. The
+    ranged rows are checkpointed first, so a recomputation cannot move a row to another range.
+    """
+    spark = rows.sparkSession
+    n = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    ranged = cut_lineage(rows.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    counts = sorted((r["_range"], r["count"]) for r in ranged.groupBy("_range").count().collect())
+    if not counts:
+        return ranged.drop("_range").withColumn(id_col, F.lit(None).cast("long"))
+    offsets, running = [], start_after
+    for rng, cnt in counts:
+        offsets.append((rng, running))
+        running += cnt
+    offset_df = spark.createDataFrame(offsets, "_range int, _offset long")
+    w = Window.partitionBy("_range").orderBy(*order)
+    return (
+        ranged.join(F.broadcast(offset_df), "_range")
+        .withColumn(id_col, (F.col("_offset") + F.row_number().over(w)).cast("long"))
+        .drop("_range", "_offset")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.functions.dates import report_date
-from loomstar.operators.keys import assign_surrogate_keys
+from loomstar.operators.keys import assign_ordinals
 from loomstar.sources import xlsx
 
 # Executors get the reader by value, so they need no installed copy of this package.
@@ -26,7 +26,7 @@ SCAN_SCHEMA = (
 
 def number_files(files: DataFrame, order_cols: list[str]) -> DataFrame:
     """Give each file a dense file_no in order of order_cols (its import order)."""
-    return assign_surrogate_keys(files, "file_no", order_cols, 0)
+    return assign_ordinals(files, "file_no", order_cols)
 
 
 def scan(files: DataFrame, key_col: str) -> DataFrame:

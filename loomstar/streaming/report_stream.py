@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from loomstar.functions.dates import DEFAULT_TODAY, report_date
 from loomstar.operators.conform import STAGING_COLUMNS, conform_rows, quarantine
-from loomstar.operators.keys import assign_surrogate_keys
+from loomstar.operators.keys import assign_ordinals
 from loomstar.plans.imports import load_imports
 from loomstar.plans.ingest import _import_dates
 from loomstar.plans.warehouse import WarehouseStore
@@ -101,7 +101,7 @@ class ReportStream:
         conformed = cut_lineage(conform_rows(landed, ["source_id", "row_no"]))
         overflow = quarantine(conformed, numbers_only=True).select("source_id").distinct()
         loadable = candidates.join(overflow, "source_id", "left_anti")
-        ordered = assign_surrogate_keys(loadable, "import_seq", ["received_at", "source_id"], 0)
+        ordered = assign_ordinals(loadable, "import_seq", ["received_at", "source_id"])
         rows = conformed.join(ordered.select("source_id", "import_seq", "time_date"), "source_id").select(
             "import_seq", F.col("row_no").alias("row_order"), "time_date", *STAGING_COLUMNS
         )
