@@ -30,3 +30,31 @@ def test_cleaners_agree_with_rowwise_reading(spark, values):
         assert (r["p"]["value"], bool(r["p"]["overflow"])) == parse_pct(v), v
         assert r["t"] == text(v), v
         assert r["c"] == city(v), v
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    import os
+
+    from loomstar.operators.facts import snapshot_measures
+
+    staging = spark.read.parquet(os.path.join(sf001, "staging_imap.parquet"))
+    one = sorted(tuple(r) for r in snapshot_measures(staging.coalesce(1)).collect())
+    many = sorted(tuple(r) for r in snapshot_measures(staging.repartition(13, "staging_id")).collect())
+    assert one == many
+
+
+def test_a_load_adds_no_key_or_reference_violations(spark, sf001):
+    import os
+
+    from loomstar.operators.checks import check_foreign_keys, check_unique
+    from loomstar.plans.imports import process_import
+
+    names = ["dim_time", "dim_location", "dim_factory", "dim_product", "fact_labor_metrics", "staging_imap"]
+    before = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in names}
+    after = process_import(before)
+    after = {k: spark.createDataFrame(v.collect(), v.schema) for k, v in after.items()}
+    keyed = [n for n in names if n != "staging_imap"]
+    assert {tuple(r) for r in check_unique({n: after[n] for n in keyed}).collect()} <= {
+        tuple(r) for r in check_unique({n: before[n] for n in keyed}).collect()
+    }
+    assert {tuple(r) for r in check_foreign_keys(after).collect()} <= {tuple(r) for r in check_foreign_keys(before).collect()}
