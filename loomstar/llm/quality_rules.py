@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar.llm.columns import let
 from loomstar.session import cut_lineage
 from loomstar.sources.tables import read_table
 
@@ -32,11 +33,6 @@ MAX_REPEATED_PERCENT = 50
 MAX_LABELLED = 20_000
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value) with value computed once, also where body uses it inside a lambda."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _without(text: Column, characters: str, instead: str = "") -> Column:
     for c in characters:
         text = F.replace(text, F.lit(c), F.lit(instead))
@@ -58,11 +54,11 @@ def _repeated_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         ordered = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(ordered, at_repeats))
+        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(ordered, at_repeats))
 
     def windows(w: Column) -> Column:
         hashed = F.transform(F.slice(w, 1, F.size(w) - 2), lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
-        return F.when(F.size(w) < 4, 0).otherwise(_let(hashed, covered))
+        return F.when(F.size(w) < 4, 0).otherwise(let(hashed, covered))
 
     return windows(words)
 
@@ -76,8 +72,8 @@ def text_statistics(text: Column) -> dict[str, Column]:
     )
     count_lines = lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))
     return {
-        "words": _let(_words(text), count_words),
-        "lines": _let(lines, count_lines),
+        "words": let(_words(text), count_words),
+        "lines": let(lines, count_lines),
         "n_symbols": F.length(text) - F.length(_without(text, _SYMBOLS)),
         "n_marks": F.length(text) - F.length(_without(text, "!?")),
     }
