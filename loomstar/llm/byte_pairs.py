@@ -255,7 +255,7 @@ class BytePairCodec:
 _codecs: dict[str, BytePairCodec] = {}
 
 
-def _codec(shared) -> BytePairCodec:
+def worker_codec(shared) -> BytePairCodec:
     """The worker's codec for a broadcast vocabulary, built once per process."""
     key, vocabulary = shared.value
     if key not in _codecs:
@@ -279,7 +279,7 @@ def encode_documents(docs: DataFrame, vocabulary, text_col: str = "text", ids_co
     schema = docs.select(*[f"`{c}`" for c in kept]).schema.add(ids_col, "array<int>")
 
     def encode(batches):
-        codec = _codec(vocabulary)
+        codec = worker_codec(vocabulary)
         for batch in batches:
             done = 0
             for ids, counts in codec.encode_column(batch.column(text_col)):
@@ -298,7 +298,7 @@ def decode_documents(docs: DataFrame, vocabulary, ids_col: str = "token_ids", by
     schema = docs.select(*[f"`{c}`" for c in kept]).schema.add(bytes_col, "binary")
 
     def decode(batches):
-        codec = _codec(vocabulary)
+        codec = worker_codec(vocabulary)
         for batch in batches:
             decoded = pa.array((codec.decode(ids.as_py() or ()) for ids in batch.column(ids_col)), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, decoded], [*kept, bytes_col])
@@ -314,7 +314,7 @@ def token_digests(docs: DataFrame, vocabulary) -> DataFrame:
     """
 
     def digest(batches):
-        codec = _codec(vocabulary)
+        codec = worker_codec(vocabulary)
         numbers = [str(i) for i in range(len(codec.tokens))]
         for batch in batches:
             out: list[tuple[int, str, str]] = []

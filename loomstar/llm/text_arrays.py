@@ -29,7 +29,7 @@ def _lower_case_values() -> np.ndarray:
     return values
 
 
-_LOWER_VALUES = _lower_case_values()
+LOWER_VALUES = _lower_case_values()
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -113,7 +113,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
     after = np.concatenate((filled[1:], [False])) if len(data) else filled
     start = np.flatnonzero(filled & (~before | edge[:-1]))
     end = np.flatnonzero(filled & (~after | edge[1:])) + 1
-    hashes = range_hashes(prefix_hashes(data, _LOWER_VALUES if lower else _BYTE_VALUES), start, end)
+    hashes = range_hashes(prefix_hashes(data, LOWER_VALUES if lower else _BYTE_VALUES), start, end)
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes)
 
 
