@@ -19,6 +19,9 @@ from loomstar.sources.tables import read_table
 
 ROUNDS = 8
 
+#: For trials only: with a key that everybody knows, anybody can undo the pseudonyms.
+EXAMPLE_KEY = "example"
+
 _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _DATE = r"(?:1[6-9]|2[0-3])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -164,10 +167,10 @@ def pseudonymize_documents(docs: DataFrame, key: str, text_col: str = "text") ->
     return docs.withColumn(text_col, pseudonymize(F.col(f"`{text_col}`"), key))
 
 
-def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str = "change-this-key") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, base_dir: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """doc_id, the text with pseudonyms, and whether anything in it was replaced.
 
-    Give a secret key of your own: with the default one anybody can undo the pseudonyms.
+    Give a secret key of your own for data that leaves your hands.
     """
     docs = read_table(spark, base_dir, "documents").select("doc_id", F.col("text").alias("original"))
     once = docs.select("doc_id", "original", F.explode(F.array(pseudonymize(F.col("original"), key))).alias("text"))
