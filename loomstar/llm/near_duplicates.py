@@ -3,8 +3,8 @@
 Every document descends several random trees. At a node it takes the branches named by its
 smallest shingles under the node's hash functions, so that similar documents mostly share a path.
 Small nodes are compared exhaustively; larger ones branch again. Documents that still share a
-large node after the last level are one family almost always: they are compared with a few of its
-members, and those that this doesn't join with the rest are compared with the whole node.
+large node after the last level are one family almost always: they are compared with its most
+central member, and those that this doesn't join with the rest are compared with the whole node.
 
 What the trees give are candidates. A link counts only if the full shingle sets confirm it.
 Texts with equal sets are one node of the graph from the start, so copies cost nothing.
@@ -31,9 +31,6 @@ TREES, BRANCHES, LEVELS = 8, 3, 3
 #: Documents in a node that are compared with each other.
 SMALL_NODE = 32
 
-#: Members of a large last node with which all others are compared.
-PIVOTS = 4
-
 #: Hash functions, of which each gives two bits of a 64-bit sketch. At a similarity of 0.8 sketches
 #: differ in 6.4 bits on average, with a standard deviation below 3; unrelated ones in 32.
 HASHES, MAX_SKETCH_BITS = 32, 21
@@ -85,7 +82,7 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
                 tokens = np.zeros((count, HASHES), np.uint32)
                 if len(full):
                     starts = bounds[full]
-                    node[full] = mix(np.add.reduceat(mix(hashes + np.uint64(1)), starts))
+                    node[full] = _node_hash(hashes, starts)
                     for i, multiplier in enumerate(_MULTIPLIERS):
                         least = mix(np.minimum.reduceat(hashes * multiplier, starts))
                         tokens[full, i] = least >> np.uint64(32)
@@ -138,12 +135,29 @@ def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     return found.distinct(), paths.select("path", "node", "n_shingles", "sketch")
 
 
+def central_members(large: DataFrame) -> DataFrame:
+    """The member of each large node whose sketch is closest to the majority of every bit."""
+    bit = lambda i: F.shiftright("sketch", i).bitwiseAND(F.lit(1))
+    majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(bit(i)).alias(f"bit{i}") for i in range(2 * HASHES)])
+    center = F.lit(0).cast("long")
+    for i in range(2 * HASHES):
+        center = center.bitwiseOR(F.when(2 * F.col(f"bit{i}") > F.col("size"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
+    placed = large.join(majority.select("path", center.alias("center")), "path")
+    distance = F.struct(F.bit_count(F.col("sketch").bitwiseXOR(F.col("center"))).alias("distance"), "node", "n_shingles", "sketch")
+    return placed.groupBy("path").agg(F.min(distance).alias("nearest")).select("path", "nearest.node", "nearest.n_shingles", "nearest.sketch")
+
+
+def _node_hash(hashes: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
+    """One hash for each set, whatever the order of its shingles."""
+    return mix(np.add.reduceat(mix(hashes + np.uint64(1)), np.zeros(1, np.int64) if starts is None else starts))
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough. ids has one doc_id for each node."""
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(ids, "node"))
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"]))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
     both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
 
@@ -151,10 +165,13 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, ids: DataFrame, shingle_wor
         for batch in batches:
             good = []
             sides = [_sets_of(batch.column(c), shingle_words) for c in ("text_a", "text_b")]
-            sets = [[h[i:j] for count, bounds, h in side for i, j in zip(bounds[:-1], bounds[1:], strict=True)] for side in sides]
-            for x, y in zip(*sets, strict=True):
+            sets = [[h[i:j] for _, bounds, h in side for i, j in zip(bounds[:-1], bounds[1:], strict=True)] for side in sides]
+            nodes = [batch.column(c).to_numpy().view(np.uint64) for c in ("a", "b")]
+            for x, y, a, b in zip(*sets, *nodes, strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                good.append(100 * common >= percent * (len(x) + len(y) - common))
+                enough = 100 * common >= percent * (len(x) + len(y) - common)
+                # Where a doc_id repeats with other texts, only the text that the node stands for counts.
+                good.append(bool(enough and len(x) and len(y) and _node_hash(x)[0] == a and _node_hash(y)[0] == b))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return both.mapInArrow(confirm, "a long, b long")
@@ -175,11 +192,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     candidates, large = descend_trees(nodes, percent)
     candidates, large = cut_lineage(candidates), cut_lineage(large)
 
-    pivots = large.groupBy("path").agg(F.array(*[F.min_by("node", F.xxhash64("node", "path", F.lit(i))) for i in range(PIVOTS)]).alias("pivots"))
-    pivots = pivots.select("path", F.explode(F.array_distinct("pivots")).alias("node")).join(large, ["path", "node"])
-    stars = _pairs(large, pivots, percent, once=False)
+    stars = _pairs(large, central_members(large), percent, once=False)
     # First one link for each document, then only what still lies between different groups.
-    nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).unionByName(candidates.groupBy("a").agg(F.min("b").alias("b")))
+    nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = cut_lineage(confirm_links(cut_lineage(nearest.unionByName(stars).distinct()), docs, ids, shingle_words, percent))
     groups = cut_lineage(connected_components(links))
 
