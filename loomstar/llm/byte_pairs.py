@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, IntegerType
 
 from loomstar.llm.text_arrays import prefix_hashes, ragged, range_hashes, slices, text_bytes
 from loomstar.sources.tables import read_table
@@ -276,7 +277,7 @@ def encode_documents(docs: DataFrame, vocabulary, text_col: str = "text", ids_co
     An existing column of that name is replaced. Every other column passes through.
     """
     kept = [c for c in docs.columns if c != ids_col]
-    schema = docs.select(*[f"`{c}`" for c in kept]).schema.add(ids_col, "array<int>")
+    schema = docs.select(*[f"`{c}`" for c in kept]).schema.add(ids_col, ArrayType(IntegerType()))
 
     def encode(batches):
         codec = worker_codec(vocabulary)

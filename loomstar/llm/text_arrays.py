@@ -121,3 +121,20 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indexes of all the ranges starts[i] ... starts[i] + lengths[i] - 1, one after another."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def leftmost_smallest(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Where the smallest of each span neighbouring hashes stands, of equal ones the leftmost.
+
+    Half of each number compared is the hash, half the place. Every window covers the end of one
+    block of span numbers and the beginning of the next, so two running minima suffice.
+    """
+    count = len(hashes) - span + 1
+    if count <= 0:
+        return np.zeros(0, np.int64)
+    ranked = np.full(-(-len(hashes) // span) * span, 2**64 - 1, np.uint64)
+    ranked[: len(hashes)] = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    blocks = ranked.reshape(-1, span)
+    onward = np.minimum.accumulate(blocks, axis=1).ravel()
+    rest = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return (np.minimum(rest[:count], onward[span - 1 : span - 1 + count]) & np.uint64(2**32 - 1)).astype(np.int64)
