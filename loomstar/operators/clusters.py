@@ -3,11 +3,9 @@ grouped into connected components.
 
 Links come from groups, never from pairs: every member whose name reduces to the same
 letters and digits is in one group, and so is every member of one supplier group with facts
-at one canonical site. Components are found by min-label propagation over
-(member, group) memberships: each round, a group takes the smallest label among its members
-and each member the smallest label among its groups. Work per round is linear in the
-memberships, however large a group is, and the rounds needed grow with the chain length of
-the link graph, not with the data. Each round is checkpointed to keep plans short.
+at one canonical site. Each member is linked with the first of its group, so a large group
+costs linear work, and components are found in rounds that grow with the logarithm of the
+longest chain of groups.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loomstar.operators.components import connected_components
 from loomstar.session import cut_lineage
 
 
@@ -51,26 +50,19 @@ def factory_memberships(dim_factory: DataFrame, dim_location: DataFrame, facts:
     return by_name.unionByName(sites).distinct()
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(member, label) where label is the smallest member id in the member's component."""
-    m = cut_lineage(memberships.select(F.col("factory_id").alias("node"), "grp").distinct())
-    labels = cut_lineage(m.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        group_min = m.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        new_labels = cut_lineage(
-            m.join(group_min, "grp").groupBy("node").agg(F.min("glabel").alias("nl"))
-            .join(labels, "node")
-            .select("node", F.least("nl", "label").alias("label"), (F.col("nl") < F.col("label")).alias("_changed"))
-        )
-        changed = new_labels.filter("_changed").limit(1).count()
-        labels = new_labels.drop("_changed")
-        if changed == 0:
-            break
-    return labels
+def member_labels(memberships: DataFrame) -> DataFrame:
+    """(node, label) where label is the smallest member id in the member's component."""
+    members = cut_lineage(memberships.select(F.col("factory_id").alias("node"), "grp").distinct())
+    first = members.groupBy("grp").agg(F.min("node").alias("b"))
+    joined = connected_components(members.join(first, "grp").select(F.col("node").alias("a"), "b"))
+    return (
+        members.select("node").distinct().join(joined, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("label"))
+    )
 
 
 def factory_member_clusters(dim_factory: DataFrame, dim_location: DataFrame, facts: DataFrame) -> DataFrame:
-    labels = connected_components(factory_memberships(dim_factory, dim_location, facts))
+    labels = member_labels(factory_memberships(dim_factory, dim_location, facts))
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         dim_factory.select(F.col("factory_id").alias("node"))

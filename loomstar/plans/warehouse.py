@@ -10,6 +10,7 @@ force. Unchanged tables are not copied: the commit keeps pointing at their old f
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +65,7 @@ class WarehouseStore:
     def begin(self) -> "PendingVersion":
         """Start a new version; tables put into it are invisible until it commits."""
         seq, state = self.head()
-        return PendingVersion(self, seq + 1, dict(state["paths"]))
+        return PendingVersion(self, seq + 1, dict(state["paths"]), state.get("progress"))
 
     def commit(self, changed: dict[str, DataFrame], progress=None) -> dict[str, DataFrame]:
         """Write the changed tables into a new version folder, then record the commit."""
@@ -77,14 +78,17 @@ class WarehouseStore:
 @dataclass
 class PendingVersion:
     """A version being written. put() writes a table and returns it read back, so later steps
-    of the same load build on the written copy instead of recomputing it."""
+    of the same load build on the written copy instead of recomputing it. Every attempt writes
+    into a folder of its own, so what a stopped load left behind is never in the way."""
 
     store: WarehouseStore
     seq: int
     paths: dict[str, str]
+    progress: int | None = None
+    attempt: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def put(self, name: str, df: DataFrame) -> DataFrame:
-        path = f"{self.store.root.rstrip('/')}/v{self.seq:08d}/{name}"
+        path = f"{self.store.root.rstrip('/')}/v{self.seq:08d}-{self.attempt}/{name}"
         writer = df.select(*[c.split(" ")[0] for c in _columns(name)]).write.mode("errorifexists")
         parts = PARTITION_COLUMNS.get(name)
         if parts:
@@ -94,9 +98,9 @@ class PendingVersion:
         return read_tables(self.store.spark, {name: path})[name]
 
     def commit(self, progress=None) -> dict[str, DataFrame]:
-        write_commit(
-            self.store.spark, self.store._commits(), self.seq, json.dumps({"paths": self.paths, "progress": progress})
-        )
+        """Put the version in force. Without a progress of its own it keeps the one before."""
+        state = {"paths": self.paths, "progress": self.progress if progress is None else progress}
+        write_commit(self.store.spark, self.store._commits(), self.seq, json.dumps(state))
         return read_tables(self.store.spark, self.paths)
 
 

@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         import tempfile
 
         current = tempfile.mkdtemp(prefix="loomstar-ckpt-")

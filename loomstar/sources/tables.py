@@ -26,6 +26,7 @@ SCHEMAS = {
         "fact_id BIGINT, time_id BIGINT, location_id BIGINT, factory_id BIGINT, product_id BIGINT, "
         "total_workers INT, line_workers INT, female_workers_count INT, migrant_workers_count INT"
     ),
+    "loaded_imports": "job STRING, import_key STRING",
     "report_sources": "source_id STRING, file_name STRING, title STRING, request_date STRING, received_at TIMESTAMP",
     "report_rows": "source_id STRING, row_no BIGINT, title STRING, cells ARRAY<STRUCT<header: STRING, value: STRING>>",
     "report_workbooks": "source_id STRING, content BINARY, request_date STRING",

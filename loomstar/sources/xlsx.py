@@ -11,6 +11,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
+from collections import Counter
 import xml.etree.ElementTree as ET
 from decimal import Decimal
 
@@ -108,24 +110,43 @@ def _cell_value(c, shared: list[str]):
         return v.text
 
 
+def header_names(texts: list[str | None]) -> list[str]:
+    """A name for each column: its header, numbered from the second time that header stands there."""
+    times: Counter[str] = Counter()
+    names = []
+    for text in texts:
+        header = text or "__EMPTY"
+        names.append(f"{header}_{times[header]}" if times[header] else header)
+        times[header] += 1
+    return names
+
+
 def read_sheet(content: bytes):
-    """(readable, title, rows) for a workbook; rows are (row_no, [(header, value), ...]).
+    """(readable, title, rows) for a workbook, as _parse_sheet reads it.
 
-    Unreadable bytes give (False, None, []). Duplicate headers get '_1', '_2'; a column
-    without a header is '__EMPTY' (then '__EMPTY_1'). Rows with no non-empty cell are skipped.
+    Bytes that can't be read as a workbook, for whatever reason (no archive, encrypted, damaged
+    data, malformed cells), give (False, None, []), so that one bad file never stops the others.
     """
     try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        path = _first_sheet_path(zf)
-        if path is None:
-            return False, None, []
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.iter(f"{_NS_MAIN}si")]
-        sheet = ET.fromstring(zf.read(path))
-    except (zipfile.BadZipFile, ET.ParseError, KeyError, ValueError, OSError, EOFError):
+        return _parse_sheet(content)
+    except (zipfile.BadZipFile, zlib.error, ET.ParseError, LookupError, ValueError, OSError, EOFError, RuntimeError, AttributeError, TypeError):
+        return False, None, []
+
+
+def _parse_sheet(content: bytes):
+    """(readable, title, rows) for a workbook; rows are (row_no, [(header, value), ...]).
+ Duplicate headers get '_1', '_2'; a column
+    without a header is '__EMPTY' (then '__EMPTY_1'). Rows with no non-empty cell are skipped.
+    """
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    path = _first_sheet_path(zf)
+    if path is None:
         return False, None, []
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+        shared = [_text_of(si) for si in sst.iter(f"{_NS_MAIN}si")]
+    sheet = ET.fromstring(zf.read(path))
     data = sheet.find(f"{_NS_MAIN}sheetData")
     grid: dict[int, dict[int, str]] = {}
     min_col, max_col = None, None
@@ -151,25 +172,8 @@ def read_sheet(content: bytes):
         title = None
     if min_col is None:
         return True, title, []
-    headers = {}
-    seen: dict[str, int] = {}
-    header_row = grid.get(2, {})
-    for col in range(min_col, max_col + 1):
-        raw = header_row.get(col)
-        base = raw if raw not in (None, "") else "__EMPTY"
-        name = base
-        counter = seen.get(base, 0)
-        if not counter:
-            seen[base] = 1
-        else:
-            while True:
-                name = f"{base}_{counter}"
-                counter += 1
-                if not seen.get(name):
-                    break
-            seen[base] = counter
-            seen[name] = 1
-        headers[col] = name
+    columns = range(min_col, max_col + 1)
+    headers = dict(zip(columns, header_names([grid.get(2, {}).get(c) for c in columns])))
     rows = []
     for r in sorted(k for k in grid if k >= 3):
         cells = [(headers[c], v) for c, v in sorted(grid[r].items()) if v != "" and c in headers]
