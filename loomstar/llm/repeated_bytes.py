@@ -64,43 +64,72 @@ def _binaries(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(starts, lengths)])])
 
 
-def matching_suffixes(data: np.ndarray) -> np.ndarray:
-    """For each position, how many bytes from there also stand elsewhere in data; exact up to LENGTH."""
-    size = len(data)
-    padded = np.concatenate((data.astype(np.int64) + 1, np.zeros(8, np.int64)))
-    key = np.zeros(size, np.int64)
-    for i in range(6):
-        key = key * 257 + padded[i : i + size]
-    depth, rank = 6, np.unique(key, return_inverse=True)[1].astype(np.int64)
+def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
+    """The positions of data ordered by the depth bytes or more that follow, ties in any order.
+
+    Each turn joins as many ranks of neighbouring pieces as fit 63 bits, so few turns are needed.
+    """
+    size, covered = len(data), 1
+    present = np.bincount(data, minlength=256) > 0
+    rank, different = np.cumsum(present)[data], int(present.sum())  # from 1; 0 stands for the end
     while True:
-        after = np.zeros(size, np.int64)
-        after[: max(size - depth, 0)] = rank[depth:] + 1
-        key = rank * (size + 1) + after
+        parts = min(int(63 / np.log2(different + 1)), -(-depth // covered))
+        key = rank.copy()
+        for part in range(1, parts):
+            key *= different + 1
+            key[: max(size - part * covered, 0)] += rank[part * covered :]
+        covered *= parts
         order = np.argsort(key)
+        if covered >= depth:
+            return order
+        ordered = key[order]
         new = np.ones(size, np.int64)
-        new[1:] = key[order[1:]] != key[order[:-1]]
+        new[1:] = ordered[1:] != ordered[:-1]
+        new = np.cumsum(new)
+        different = int(new[-1])
+        if different == size:
+            return order
         rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(new) - 1
-        depth *= 2
-        if depth >= 2 * LENGTH or new.all():
-            break
+        rank[order] = new
+
+
+def common_lengths(sums: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bytes from the positions one[i] and other[i] on are equal."""
+    size = len(sums) - 1
+    length, room = np.zeros(len(one), np.int64), size - np.maximum(one, other)
+
+    def extend(rows: np.ndarray, step: int) -> np.ndarray:
+        rows = rows[length[rows] + step <= room[rows]]
+        a, b = one[rows] + length[rows], other[rows] + length[rows]
+        rows = rows[range_hashes(sums, a, a + step) == range_hashes(sums, b, b + step)]
+        length[rows] += step
+        return rows
+
+    rows, step = np.arange(len(one)), 2 * LENGTH
+    while len(rows):
+        rows = extend(rows, step)
+        step *= 2
+    for power in range(step.bit_length(), -1, -1):
+        # Only what matched 2 * LENGTH bytes can go on for longer than that.
+        extend(np.flatnonzero(length >= 2 * LENGTH) if 2**power >= 2 * LENGTH else np.arange(len(one)), 2**power)
+    return length
+
+
+def matching_suffixes(data: np.ndarray) -> np.ndarray:
+    """For each position, how many bytes from there also stand elsewhere in data; exact up to LENGTH."""
+    size = len(data)
+    order = sort_suffixes(data, 2 * LENGTH)
     transform = np.where(order > 0, data[order - 1].astype(np.int64), -1)
     sums = prefix_hashes(data)
     longest = np.zeros(size, np.int64)
     run_end = np.flatnonzero(transform[1:] != transform[:-1])
-    for own, neighbour, alone in ((order[1:], order[:-1], order[0]), (order[:-1], order[1:], order[-1])):
-        sampled, other = own[run_end], neighbour[run_end]
-        length, room = np.zeros(len(sampled), np.int64), size - np.maximum(sampled, other)
-        for step in 2 ** np.arange(size.bit_length(), -1, -1):
-            fits = length + step <= room
-            a, b, n = sampled[fits], other[fits], length[fits] + step
-            length[fits] += step * (range_hashes(sums, a, a + n) == range_hashes(sums, b, b + n))
+    length = common_lengths(sums, order[run_end], order[run_end + 1])
+    for own, alone in ((order[run_end + 1], order[0]), (order[run_end], order[-1])):
         samples = np.full(size, -1, np.int64)
-        samples[sampled] = length + sampled
+        samples[own] = length + own
         samples[alone] = alone  # it has no neighbour on this side
         before = np.maximum.accumulate(np.where(samples >= 0, np.arange(size), -1))
-        streamed = np.where(before >= 0, samples[before] - np.arange(size), 0)
-        longest = np.maximum(longest, streamed)
+        longest = np.maximum(longest, np.where(before >= 0, samples[before] - np.arange(size), 0))
     return longest
 
 
@@ -156,7 +185,7 @@ def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
     packed = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits.alias("bits")).toPandas()
     shared = spark.sparkContext.broadcast((packed["word"].to_numpy(np.int64), packed["bits"].to_numpy(np.int64)))
 
-    def stretches(batches):
+    def stretches(batches, with_text=True):
         words, bits = shared.value
         table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         table[words] = bits.view(np.uint64)
@@ -167,13 +196,13 @@ def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
                 text, first, last, key = text[hit], first[hit], last[hit], key[hit]
                 content = range_hashes(prefix_hashes(data), first, last + LENGTH)
                 rows = batch.select(["doc_id", "text_hash"]).take(pa.array(text + low))
-                yield pa.RecordBatch.from_arrays(
-                    [*rows.columns, pa.array(first - begins[text]), pa.array(key.view(np.int64)), pa.array(content.view(np.int64)), _binaries(data, first, last - first + LENGTH)],
-                    ["doc_id", "text_hash", "first", "key", "content", "stretch"],
-                )
+                columns = [*rows.columns, pa.array(first - begins[text]), pa.array(key.view(np.int64)), pa.array(content.view(np.int64))]
+                if with_text:
+                    columns.append(_binaries(data, first, last - first + LENGTH))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "key", "content", "stretch"][: len(columns)])
 
-    schema = "doc_id long, text_hash long, first long, key long, content long, stretch binary"
-    found = docs.select("doc_id", "text_hash", "text").mapInArrow(stretches, schema)
+    docs, schema = docs.select("doc_id", "text_hash", "text"), "doc_id long, text_hash long, first long, key long, content long"
+    found = docs.mapInArrow(stretches, f"{schema}, stretch binary")
     found.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.first("stretch").alias("stretch")).write.parquet(f"{folder}/stretches")
     distinct = spark.read.parquet(f"{folder}/stretches")
     variety = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variety")).filter("variety > 1")
@@ -188,7 +217,8 @@ def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
     copied = distinct.filter("copies > 1").select("key", "content", F.sequence(F.lit(0), F.octet_length("stretch") - LENGTH).alias("starts"))
     partly.unionByName(copied).write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
-    placed = found.drop("stretch").join(repeats, ["key", "content"])
+    # Finding the places again costs less than keeping the stretches of all texts on disk.
+    placed = docs.mapInArrow(lambda batches: stretches(batches, with_text=False), schema).join(repeats, ["key", "content"])
     return placed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "starts")).alias("found"))
 
 
