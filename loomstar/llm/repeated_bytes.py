@@ -6,8 +6,9 @@ have to be compared, and only with others at the same anchor. Equal stretches co
 Tasks index the distinct ones: they build the Burrows-Wheeler transform and sample how far each
 suffix matches its neighbour only at the ends of the transform's runs. Elsewhere the length
 follows from the sample before, one less for each byte, which gives the matching statistics of
-all positions in one stream. Anchors with very many different stretches don't fit in one index;
-their strings are counted by hash instead, which spreads them over all tasks.
+all positions in one stream. Anchors with very many different stretches don't fit in one index.
+Those stretches are cut into short pieces, and only pieces that agree in all but their ends are
+compared. If even such pieces are too many, their strings are counted by hash over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ LENGTH, ANCHOR = 400, 128
 #: Different stretches at one anchor that go into one index, and bytes of text in an index.
 INDEXED_STRETCHES, INDEX_BYTES = 2_000, 1 << 20
 
+#: Strings in a piece of a stretch whose anchor has more than that.
+PIECE_STRINGS = 16
+
 #: Bits of the filter of repeated anchors that every task gets (32 MB at most, whatever the corpus).
 FILTER_BITS = 28
 
@@ -134,16 +138,20 @@ def matching_suffixes(data: np.ndarray) -> np.ndarray:
 
 
 def _index_stretches(batches):
-    """Which strings of each stretch also start in another stretch at the same anchor."""
+    """Runs of strings, from start low to high of a stretch, that also stand in another one with its key."""
 
     def search(block: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         data = np.frombuffer(b"\xff".join(text for _, _, text in block) + b"\xff", np.uint8)  # no byte of UTF-8
         size = np.array([len(text) for _, _, text in block])
         begin = np.cumsum(size + 1) - size - 1
         repeated = matching_suffixes(data) >= LENGTH
-        found = [np.flatnonzero(repeated[b : b + n - LENGTH + 1]).astype(np.int32) for b, n in zip(begin, size, strict=True)]
-        keys, contents, _ = zip(*block, strict=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(contents), pa.array(found, pa.list_(pa.int32()))], ["key", "content", "starts"])
+        stretch, offset = np.repeat(np.arange(len(size)), size - LENGTH + 1), ragged(np.zeros(len(size), np.int64), size - LENGTH + 1)
+        good = np.concatenate(([False], repeated[begin[stretch] + offset], [False]))
+        edge = np.concatenate(([True], stretch[1:] != stretch[:-1], [True]))
+        low = np.flatnonzero(good[1:-1] & (~good[:-2] | edge[:-1]))
+        high = np.flatnonzero(good[1:-1] & (~good[2:] | edge[1:]))
+        keys, contents = (np.array([row[i] for row in block], np.int64)[stretch[low]] for i in (0, 1))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, contents, offset[low], offset[high])], ["key", "content", "low", "high"])
 
     block, held = [], 0
     for batch in batches:
@@ -157,17 +165,64 @@ def _index_stretches(batches):
         yield search(block)
 
 
+def _pieces(batches):
+    """Stretches cut at fixed distances from their anchor. The new key is what all strings of a piece share."""
+    for batch in batches:
+        for key, content, stretch in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "stretch")), strict=True):
+            data = np.frombuffer(stretch, np.uint8)
+            sums, places = prefix_hashes(data), np.arange(len(data) - ANCHOR + 1)
+            anchor = int(np.argmax(range_hashes(sums, places, places + ANCHOR).view(np.int64) == key))
+            part = (anchor - np.arange(len(data) - LENGTH + 1)) // PIECE_STRINGS
+            low = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            high = np.concatenate((low[1:], [len(part)])) - 1
+            # Pieces at the ends of a stretch hold fewer strings, so the shared part is placed by the anchor.
+            core_end = anchor - (part[low] + 1) * PIECE_STRINGS + 1 + LENGTH
+            core = range_hashes(sums, anchor - part[low] * PIECE_STRINGS, core_end)
+            piece = range_hashes(sums, low, high + LENGTH)
+            n = len(low)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key] * n), pa.array([content] * n), pa.array(low), pa.array(core.view(np.int64)), pa.array(piece.view(np.int64)), _binaries(data, low, high - low + LENGTH)],
+                ["key", "content", "offset", "core", "piece", "stretch"],
+            )
+
+
 def _string_hashes(batches):
     for batch in batches:
         for key, content, stretch in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "stretch")), strict=True):
             sums, starts = prefix_hashes(np.frombuffer(stretch, np.uint8)), np.arange(len(stretch) - LENGTH + 1)
             hashes = range_hashes(sums, starts, starts + LENGTH).view(np.int64)
             n = len(starts)
-            yield pa.RecordBatch.from_arrays([pa.array([key] * n), pa.array([content] * n), pa.array(starts.astype(np.int32)), pa.array(hashes)], ["key", "content", "start", "string"])
+            yield pa.RecordBatch.from_arrays([pa.array([key] * n), pa.array([content] * n), pa.array(starts), pa.array(hashes)], ["key", "content", "low", "string"])
+
+
+def repeated_runs(distinct: DataFrame, whole: bool = True) -> DataFrame:
+    """(key, content, low, high): strings of a stretch that stand in another place too, as runs of starts.
+
+    distinct has each stretch once, with its number of copies. Strings are only compared between
+    stretches with one key. whole: the stretches weren't cut into pieces yet.
+    """
+    variety = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variety")).filter("variety > 1")
+    mixed = distinct.join(variety, "key").select("key", "content", "stretch", "variety")
+    indexed = mixed.filter(F.col("variety") <= INDEXED_STRETCHES).drop("variety").repartition("key").sortWithinPartitions("key")
+    found = indexed.mapInArrow(_index_stretches, "key long, content long, low long, high long")
+    large = mixed.filter(F.col("variety") > INDEXED_STRETCHES).drop("variety")
+    if whole:
+        pieces = large.mapInArrow(_pieces, "key long, content long, offset long, core long, piece long, stretch binary")
+        equal = pieces.groupBy(F.col("core").alias("key"), F.col("piece").alias("content"))
+        runs = repeated_runs(equal.agg(F.count(F.lit(1)).alias("copies"), F.first("stretch").alias("stretch")), whole=False)
+        runs = runs.select(F.col("key").alias("core"), F.col("content").alias("piece"), "low", "high")
+        rest = pieces.drop("stretch").join(runs, ["core", "piece"]).selectExpr("key", "content", "low + offset low", "high + offset high")
+    else:
+        strings = large.mapInArrow(_string_hashes, "key long, content long, low long, string long")
+        common = strings.groupBy("string").count().filter("count > 1").select("string")
+        rest = strings.join(common, "string").select("key", "content", "low", F.col("low").alias("high"))
+    partly = found.unionByName(rest).join(distinct.filter("copies = 1").select("key", "content"), ["key", "content"], "left_semi")
+    copied = distinct.filter("copies > 1").select("key", "content", F.lit(0).cast("long").alias("low"), (F.octet_length("stretch") - LENGTH).cast("long").alias("high"))
+    return partly.unionByName(copied)
 
 
 def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, text_hash, starts): where strings of LENGTH bytes start that also start elsewhere.
+    """(doc_id, text_hash, runs): where strings of LENGTH bytes start that also start elsewhere.
 
     docs has doc_id, text and text_hash; folder takes intermediate tables.
     """
@@ -205,21 +260,12 @@ def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
     found = docs.mapInArrow(stretches, f"{schema}, stretch binary")
     found.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.first("stretch").alias("stretch")).write.parquet(f"{folder}/stretches")
     distinct = spark.read.parquet(f"{folder}/stretches")
-    variety = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variety")).filter("variety > 1")
-    single = distinct.filter("copies = 1").select("key", "content")
-    mixed = distinct.join(variety, "key").select("key", "content", "stretch", "variety")
-    indexed = mixed.filter(F.col("variety") <= INDEXED_STRETCHES).drop("variety").repartition("key").sortWithinPartitions("key")
-    by_index = indexed.mapInArrow(_index_stretches, "key long, content long, starts array<int>")
-    strings = mixed.filter(F.col("variety") > INDEXED_STRETCHES).drop("variety").mapInArrow(_string_hashes, "key long, content long, start int, string long")
-    common = strings.groupBy("string").count().filter("count > 1").select("string")
-    by_hash = strings.join(common, "string").groupBy("key", "content").agg(F.collect_list("start").alias("starts"))
-    partly = by_index.unionByName(by_hash).join(single, ["key", "content"], "left_semi").filter(F.size("starts") > 0)
-    copied = distinct.filter("copies > 1").select("key", "content", F.sequence(F.lit(0), F.octet_length("stretch") - LENGTH).alias("starts"))
-    partly.unionByName(copied).write.parquet(f"{folder}/repeats")
+    repeated_runs(distinct).groupBy("key", "content").agg(F.collect_list(F.struct("low", "high")).alias("runs")).write.parquet(f"{folder}/repeats")
     repeats = spark.read.parquet(f"{folder}/repeats")
     # Finding the places again costs less than keeping the stretches of all texts on disk.
     placed = docs.mapInArrow(lambda batches: stretches(batches, with_text=False), schema).join(repeats, ["key", "content"])
-    return placed.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "starts")).alias("found"))
+    moved = F.expr("transform(runs, r -> struct(r.low + first as low, r.high + first as high))")
+    return placed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list(moved)).alias("runs"))
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -232,19 +278,23 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     folder = scratch_path(docs.sparkSession, "repeated-bytes")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     marks = repeated_strings(docs, folder).withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
-    joined = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("doc_id", "text", "found")
+    joined = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("doc_id", "text", "runs")
 
     def remove(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            rows = []
-            for i, found in enumerate(batch.column("found")):
+            rows, runs = [], batch.column("runs")
+            number = runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            low, high = (runs.flatten().field(c).to_numpy() for c in ("low", "high"))
+            bounds = np.concatenate(([0], np.cumsum(number)))
+            for i, n in enumerate(number):
                 text = data[offsets[i] : offsets[i + 1]]
-                edges = np.zeros(len(text) + 1, np.int64)
-                for part in found.as_py() or ():
-                    starts = np.array(part["starts"], np.int64) + part["first"]
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + LENGTH, -1)
+                if not n:
+                    kept = text.tobytes()
+                    rows.append((len(text), 0, 0, hashlib.sha256(kept).hexdigest(), kept))
+                    continue
+                own = slice(bounds[i], bounds[i + 1])
+                edges = np.bincount(low[own], minlength=len(text) + 1) - np.bincount(high[own] + LENGTH, minlength=len(text) + 1)
                 covered = np.cumsum(edges)[:-1] > 0
                 spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
                 kept = text[~covered].tobytes()
