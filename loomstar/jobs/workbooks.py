@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomstar.functions.dates import DEFAULT_TODAY
 from loomstar.plans import ingest
 from loomstar.plans.warehouse import WarehouseStore
 from loomstar.session import cut_lineage, scratch_path
@@ -15,8 +18,7 @@ _STAR = ["dim_time", "dim_location", "dim_factory", "dim_product", "fact_labor_m
 
 
 def _workbook_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    files = workbooks.number_files(read_table(spark, base_dir, "report_workbooks"), ["source_id"])
-    return workbooks.scan(files, "source_id")
+    return workbooks.scan(workbooks.unnumbered(read_table(spark, base_dir, "report_workbooks")), "source_id")
 
 
 def workbook_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,28 +34,27 @@ def workbook_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 def base64_workbook_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The data rows of every base64 upload as raw header-value cells."""
     payloads = workbooks.decode_payloads(read_table(spark, base_dir, "report_payloads"))
-    files = workbooks.number_files(payloads, ["filename", "data", "type", "size", "timeDate"])
-    lines = workbooks.scan(files.filter("content IS NOT NULL"), "filename")
+    lines = workbooks.scan(workbooks.unnumbered(payloads.filter("content IS NOT NULL")), "filename")
     return workbooks.workbook_rows(lines, "filename")
 
 
-def ingest_workbooks(spark: SparkSession, base_dir: str, out_dir: str | None = None, imports_per_commit: int | None = None) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, base_dir: str, out_dir: str | None = None, imports_per_commit: int | None = None, today: _dt.date = DEFAULT_TODAY) -> DataFrame:
     """Load every workbook into the star, one import per file in source_id order; one receipt per file."""
     store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "ingest-workbooks"), base_dir, _STAR)
     files = workbooks.number_files(read_table(spark, base_dir, "report_workbooks"), ["source_id"])
     lines = cut_lineage(workbooks.scan(files, "source_id"))
-    receipts = ingest.ingest_files(store, lines, files, "source_id", "request_date", imports_per_commit=imports_per_commit)
+    receipts = ingest.ingest_files(store, lines, files, "source_id", "request_date", today=today, imports_per_commit=imports_per_commit)
     return receipts.select("source_id", "status", "time_date", "date_source", "title", "data_rows")
 
 
-def ingest_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None, imports_per_commit: int | None = None) -> DataFrame:
+def ingest_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = None, imports_per_commit: int | None = None, today: _dt.date = DEFAULT_TODAY) -> DataFrame:
     """Decode base64 uploads and load each into the star in order of filename, then data."""
     store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "ingest-payloads"), base_dir, _STAR)
     payloads = workbooks.decode_payloads(read_table(spark, base_dir, "report_payloads"))
     files = cut_lineage(workbooks.number_files(payloads, ["filename", "data", "type", "size", "timeDate"]))
     present = files.filter(F.col("data").isNotNull() & (F.length(F.trim("data")) > 0))
     lines = cut_lineage(workbooks.scan(present.withColumn("content", F.coalesce("content", F.lit(b"").cast("binary"))), "filename"))
-    receipts = ingest.ingest_files(store, lines, present, "filename", "timeDate", imports_per_commit=imports_per_commit)
+    receipts = ingest.ingest_files(store, lines, present, "filename", "timeDate", today=today, imports_per_commit=imports_per_commit)
     first_row = (
         lines.filter(F.col("kind") == "row")
         .groupBy("file_no")

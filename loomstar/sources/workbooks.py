@@ -29,6 +29,11 @@ def number_files(files: DataFrame, order_cols: list[str]) -> DataFrame:
     return assign_ordinals(files, "file_no", order_cols)
 
 
+def unnumbered(files: DataFrame) -> DataFrame:
+    """files for a scan that needs no import order, so that their content isn't moved before it is read."""
+    return files.withColumn("file_no", F.lit(None).cast("long"))
+
+
 def scan(files: DataFrame, key_col: str) -> DataFrame:
     """files(file_no, key_col, content) -> scan lines (see SCAN_SCHEMA)."""
     schema = SCAN_SCHEMA.format(key=key_col)

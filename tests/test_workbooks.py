@@ -5,6 +5,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from loomstar.jobs import workbooks as workbook_jobs
 from loomstar.sources import workbooks
 from loomstar.sources.xlsx import read_sheet
 from tests.xlsx_writer import workbook
@@ -82,3 +83,9 @@ def test_base64_payloads_in_either_alphabet(spark):
     assert bytes(decoded["two.xlsx"]) == raw
     assert decoded["empty.xlsx"] is None and decoded["none.xlsx"] is None
     assert workbooks.decode_payloads(payloads).filter(F.col("content").isNotNull()).count() == 2
+
+
+def test_scan_reads_files_where_they_are(spark, data_root):
+    for job in (workbook_jobs.workbook_scan, workbook_jobs.base64_workbook_scan):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "MapInArrow" in plan and "Exchange" not in plan
