@@ -26,10 +26,19 @@ _MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 _DATE = r"(?:1[6-9]|2[0-3])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PHONE = r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}[ -]?\d{4}|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}|\d{3}-\d{3}-\d{4}"
-_CARD = r"\d(?:[ -]?\d){12,18}"
 
 #: Where a value may stand. Numbers may not touch other digits, nor a dot or hyphen with more digits.
-VALUE_PATTERN = rf"{_MAIL}|(?<![\d.])(?<!\d-)(?:{_DATE}|{_ADDRESS}|{_PHONE}|{_CARD})(?!-?\d|\.\d)"
+VALUE_PATTERN = rf"{_MAIL}|(?<![\d.])(?<!\d-)(?:{_DATE}|{_ADDRESS}|{_PHONE})(?!-?\d|\.\d)"
+
+#: Digits that may be a card number: a whole row of digit groups, or part of one in a layout that
+#: cards have. Parts can overlap. Other parts don't count, as one in ten has a right check digit by
+#: chance, which would garble tables of numbers.
+_CARD_START, _CARD_END = r"(?<![\d.])", r"(?!\d|\.\d)"
+_CARDS = (
+    r"(?<![\d.])(?<!\d-)(\d(?:[ -]?\d){12,18})(?!-?\d|\.\d)",
+    rf"{_CARD_START}(?=(\d{{4}}([ -])\d{{4}}\2\d{{4}}\2\d{{4}}\2\d{{3}}){_CARD_END})",
+    rf"{_CARD_START}(?=(\d{{13,19}}|\d{{4}}([ -])(?:\d{{6}}\2\d{{4,5}}|\d{{4}}\2\d{{4}}\2\d{{1,4}})){_CARD_END})",
+)
 
 #: The Gregorian calendar repeats after 400 years, which have 146,097 = 189 * 773 days.
 _CYCLE_START, _CYCLE_DAYS = "1600-01-01", (189, 773)
@@ -122,8 +131,20 @@ def luhn_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
+def _has_check_digit(digits: Column) -> Column:
+    return luhn_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+
+
+def value_pattern(text: Column) -> Column:
+    """VALUE_PATTERN and the valid card numbers of text, also those next to other numbers."""
+    found = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) for pattern in _CARDS]))
+    valid = F.array_distinct(F.filter(found, lambda card: _has_check_digit(_digits_of(card))))
+    with_cards = let(valid, lambda v: F.when(F.size(v) > 0, F.concat(F.lit(f"{VALUE_PATTERN}|{_CARD_START}(?:"), F.array_join(v, "|"), F.lit(f"){_CARD_END}"))))
+    return F.coalesce(F.when(text.rlike(r"\d(?:[ -]?\d){12}"), with_cards), F.lit(VALUE_PATTERN))
+
+
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that VALUE_PATTERN found; values that aren't valid stay as they are.
+    """The pseudonym of one value that value_pattern found; values that aren't valid stay as they are.
 
     A card number keeps its first digit and gets the check digit that its new digits need; one
     whose check digit is wrong is no card number. A phone number keeps its country code, a mail
@@ -131,9 +152,8 @@ def pseudonym(value: Column, key: str) -> Column:
     """
     digits = _digits_of(value)
     size = F.length(digits)
-    checked = luhn_digit(F.substring(digits, F.lit(1), size - 1)) == F.substring(digits, -1, 1)
     inner = F.concat(F.substring(digits, 1, 1), permute_digits(F.substring(digits, F.lit(2), size - 2), key, "card"))
-    card = F.when(checked, _into_format(value, let(inner, lambda d: F.concat(d, luhn_digit(d)))))
+    card = F.when(_has_check_digit(digits), _into_format(value, let(inner, lambda d: F.concat(d, luhn_digit(d)))))
     local = F.greatest(size - 10, F.lit(0))
     phone = F.concat(F.substring(digits, F.lit(1), local), permute_digits(F.substring(digits, local + 1, F.lit(10)), key, "phone"))
     octets = [F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in range(1, 5)]
@@ -156,10 +176,13 @@ def pseudonym(value: Column, key: str) -> Column:
 
 def pseudonymize(text: Column, key: str) -> Column:
     """The whole text with every valid value replaced. Null stays null."""
-    found = F.regexp_extract_all(text, F.lit(VALUE_PATTERN), F.lit(0))
-    between = F.split(text, VALUE_PATTERN, -1)
-    replaced = F.zip_with(between, found, lambda b, f: F.concat(b, F.coalesce(pseudonym(f, key), F.lit(""))))
-    return F.when(text.rlike("[0-9@]"), F.when(text.rlike(VALUE_PATTERN), F.array_join(replaced, "")).otherwise(text)).otherwise(text)
+
+    def replace(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        replaced = F.zip_with(F.split(text, pattern, -1), found, lambda b, f: F.concat(b, F.coalesce(pseudonym(f, key), F.lit(""))))
+        return F.when(text.rlike(VALUE_PATTERN) | (pattern != VALUE_PATTERN), F.array_join(replaced, "")).otherwise(text)
+
+    return F.when(text.rlike("[0-9@]"), let(value_pattern(text), replace)).otherwise(text)
 
 
 def pseudonymize_documents(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -76,6 +76,19 @@ def test_pseudonyms(spark):
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", out[5]) and out[6] is None and out[7] == ""
 
 
+def test_cards_next_to_other_numbers(spark):
+    # Public test numbers of cards, with made-up numbers around them.
+    card, spaced, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [f"{card} 25", f"12 {card}", f"1234 {spaced}", f"{spaced} 25", f"7 {short} 9", f"12-{card}", f"{card} 555-123-4567", f"{card} {card}", "1234 4111 1111 1111 1112"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymize_documents(docs, "k").collect()}
+    hidden = pseudonyms.pseudonymize_documents(spark.createDataFrame([(card,), (spaced,), (short,), ("555-123-4567",)], "text string"), "k")
+    card, spaced, short, phone = (r["text"] for r in hidden.collect())
+    assert [out[i] for i in range(9)] == [
+        f"{card} 25", f"12 {card}", f"1234 {spaced}", f"{spaced} 25", f"7 {short} 9", f"12-{card}", f"{card} {phone}", f"{card} {card}", texts[8]
+    ]
+
+
 def test_archives(spark, tmp_path):
     pages = [(3, "http://a/é", "<p>ä</p>"), (1, None, "<p>ä</p>"), (2, "u", None), (4, "u", ""), (4, "u", ""), (None, "n", "x"), (5, "v", "y" * 70_000)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
