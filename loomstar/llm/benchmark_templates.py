@@ -4,6 +4,9 @@ Texts are reduced to templates: a number, a name or a unit becomes a placeholder
 Windows of five template words are matched by hash with those of the benchmark. Along an
 alignment, the slots behind the placeholders must be consistent: what was one value in the
 question is one value in the document, and different values stay different.
+
+What stands before a question can change the template of its first word, and with it one window.
+Questions with too few windows to spare one are also looked up word for word.
 """
 
 from __future__ import annotations
@@ -26,6 +29,9 @@ MIN_SHARE = 0.8
 #: Windows need this many words that aren't placeholders.
 MIN_PLAIN = 3
 
+#: With fewer windows than this, a question can't lose one and still reach MIN_SHARE.
+ENOUGH_WINDOWS = 5
+
 #: Benchmark texts are matched in blocks of at most this many bytes, which tasks hold in memory.
 BLOCK_BYTES = 32 << 20
 
@@ -66,6 +72,10 @@ class Templates:
         start, end = inside[low[real]], inside[high[real]] + 1
         self.text = found.text[real]
         self.value = range_hashes(prefix_hashes(data, LOWER_VALUES), start, end)
+        # All words as they are, with signs such as + between them.
+        self.literal_text, self.literal, self.real = found.text, found.hash.copy(), real
+        self.literal[real] = self.value
+        self.literal_sums = prefix_hashes(np.arange(len(real)), self.literal)
         number = _DIGIT[data[start]]
         same_text = np.zeros(len(start), bool)
         same_text[1:] = self.text[1:] == self.text[:-1]
@@ -101,8 +111,51 @@ class Questions:
         order = np.argsort(hashes, kind="stable")
         self.first, self.hash = first[order], hashes[order]
         self.size = np.bincount(self.templates.text[first], minlength=len(ids))
+        # Questions to look up word for word: (question, words, hash of all) by the hash of their first words.
+        whole = self.templates
+        place = np.flatnonzero(whole.real)
+        question, head = np.unique(whole.literal_text[place], return_index=True)
+        low, high = place[head], place[np.concatenate((head[1:], [len(place)])) - 1] + 1 if len(place) else place
+        few = self.size[question] < ENOUGH_WINDOWS
+        question, low, high = question[few], low[few], high[few]
+        self.literal = {}
+        for length in range(1, WINDOW + 1):
+            own = np.flatnonzero(np.minimum(high - low, WINDOW) == length)
+            if len(own):
+                keys = range_hashes(whole.literal_sums, low[own], low[own] + length)
+                own, keys = own[np.argsort(keys)], np.sort(keys)
+                self.literal[length] = keys, question[own], high[own] - low[own], range_hashes(whole.literal_sums, low[own], high[own])
 
     def find(self, texts: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, question, share of the question found), for shares from MIN_SHARE."""
+        copies = self._find_copies(texts)
+        text, question, share = self._find_templates(texts)
+        if not len(copies[0]):
+            return text, question, share
+        text, question = np.concatenate((copies[0], text)), np.concatenate((copies[1], question))
+        _, first = np.unique(np.stack((text, question)), axis=1, return_index=True)
+        return text[first], question[first], np.concatenate((np.ones(len(copies[0])), share))[first]
+
+    def _find_copies(self, texts: Templates) -> tuple[np.ndarray, np.ndarray]:
+        """(text, question) where all words of a question with few windows stand in a text."""
+        sums, count = texts.literal_sums, len(texts.literal)
+        found = [(np.zeros(0, np.int64),) * 2]
+        for length, (keys, question, size, whole) in self.literal.items():
+            start = np.arange(max(count - length + 1, 0))
+            hashes = range_hashes(sums, start, start + length)
+            low = np.searchsorted(keys, hashes)
+            start = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == hashes)
+            number = np.searchsorted(keys, hashes[start], "right") - low[start]
+            entry, start = ragged(low[start], number), np.repeat(start, number)
+            inside = start + size[entry] <= count
+            entry, start = entry[inside], start[inside]
+            end = start + size[entry]
+            same = (texts.literal_text[start] == texts.literal_text[end - 1]) & (range_hashes(sums, start, end) == whole[entry])
+            found.append((texts.literal_text[start[same]], question[entry[same]]))
+        text, question = (np.concatenate(part) for part in zip(*found, strict=True))
+        return text, question
+
+    def _find_templates(self, texts: Templates) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(text, question, share of the question's windows found), for shares from MIN_SHARE."""
         first, hashes = texts.windows()
         low = np.searchsorted(self.hash, hashes, "left")
@@ -150,7 +203,9 @@ def _search(column: pa.Array, questions: Questions) -> Iterator[tuple[np.ndarray
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share) for every text that holds a question, as it is or re-parameterised.
 
-    Questions of fewer than WINDOW words can't be found. Null and empty texts hold none.
+    A question with hardly any words besides numbers, names and units, or of fewer than WINDOW
+    words, is only found as it is. One without any letter or digit is not looked for. Null and
+    empty texts hold none.
     """
     names, schema = ["doc_id", "item_id", "share"], "doc_id long, item_id long, share double"
     found = docs.sparkSession.createDataFrame([], schema)

@@ -62,6 +62,15 @@ def test_benchmark_questions(spark):
     assert benchmark_templates.without_questions(docs, bench.limit(0)).count() == 6
 
 
+def test_copies_of_questions_with_few_plain_words(spark):
+    asked = ["What is 12 + 7 * 3 - 4?", "Why so?", "Name", "How many apples fell down?", None, "?!"]
+    texts = [*(f'Intro "{a}" and more ?!' for a in asked[:4]), "What is 12 * 7 + 3 - 4?", "Why", "so?", "Intro", None, *asked[:4]]
+    bench = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(r) for r in benchmark_templates.find_questions(docs, bench).collect())
+    assert found == [*((i, i, 1.0) for i in range(4)), *((i + 9, i, 1.0) for i in range(4))]
+
+
 def test_pseudonyms(spark):
     # Invented personal data; the card numbers are public test numbers.
     texts = ["a.b9@x.org and a.b9@x.org", "4111-1111-1111-1111", "4111 1111 1111 1112", "10.0.0.1, v1.2.3.4.5", "2024-02-29 2023-02-29", "+1 (663) 555-6869", None, ""]
