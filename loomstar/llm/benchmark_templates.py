@@ -3,7 +3,8 @@
 Texts are reduced to templates: a number, a name or a unit becomes a placeholder of its type.
 Windows of five template words are matched by hash with those of the benchmark. Along an
 alignment, the slots behind the placeholders must be consistent: what was one value in the
-question is one value in the document, and different values stay different.
+question is one value in the document, and different values stay different. Windows with a slot
+that breaks this don't count.
 
 What stands before a question can change the template of its first word, and with it one window.
 Questions with too few windows to spare one are also looked up word for word.
@@ -59,6 +60,19 @@ def _unit_values() -> np.ndarray:
     return words(data, np.array([0, len(data)]), lower=True).hash
 
 
+def _most_frequent(line: np.ndarray, value: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Which rows have a higher count than all others with their line and value. On a tie none has."""
+    order = np.lexsort((-count, value, line))
+    line, value, count = line[order], value[order], count[order]
+    again = np.zeros(len(order) + 1, bool)
+    again[1:-1] = (line[1:] == line[:-1]) & (value[1:] == value[:-1])
+    tie = np.zeros(len(order), bool)
+    tie[:-1] = again[1:-1] & (count[1:] == count[:-1])
+    best = np.zeros(len(order), bool)
+    best[order] = ~again[:-1] & ~tie
+    return best
+
+
 class Templates:
     """Template words and windows of a slice of texts."""
 
@@ -169,13 +183,16 @@ class Questions:
         _, line = np.unique(np.stack((texts.text[here], self.templates.text[there], shift)), axis=1, return_inverse=True)
         inner = np.arange(WINDOW)
         mine, theirs = (here[:, None] + inner).ravel(), (there[:, None] + inner).ravel()
-        slot = texts.slot[mine]
-        pairs = np.unique(np.stack((np.repeat(line, WINDOW)[slot].astype(np.uint64), self.templates.value[theirs[slot]], texts.value[mine[slot]])), axis=1)
-        bad = [
-            np.unique(pairs[[0, side]], axis=1, return_counts=True) for side in (1, 2)
-        ]
-        wrong = np.unique(np.concatenate([found[0][count > 1] for found, count in bad]))
-        good = ~np.isin(line, wrong.astype(np.int64))
+        slot = np.flatnonzero(texts.slot[mine])
+        mine, theirs, window = mine[slot], theirs[slot], slot // WINDOW
+        own_line = line[window].astype(np.uint64)
+        pairs, pair = np.unique(np.stack((own_line, self.templates.value[theirs], texts.value[mine])), axis=1, return_inverse=True)
+        # Neighbouring windows share slots; each slot of an alignment counts once.
+        _, once = np.unique(np.stack((own_line, mine.astype(np.uint64))), axis=1, return_index=True)
+        count = np.bincount(pair[once], minlength=pairs.shape[1])
+        usual = _most_frequent(pairs[0], pairs[1], count) & _most_frequent(pairs[0], pairs[2], count)
+        good = np.ones(len(here), bool)
+        good[window[~usual[pair]]] = False
         found = np.unique(np.stack((texts.text[here[good]], there[good])), axis=1)
         both, count = np.unique(np.stack((found[0], self.templates.text[found[1]])), axis=1, return_counts=True)
         share = count / self.size[both[1]]

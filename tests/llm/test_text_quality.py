@@ -62,6 +62,17 @@ def test_benchmark_questions(spark):
     assert benchmark_templates.without_questions(docs, bench.limit(0)).count() == 6
 
 
+def test_one_clashing_slot_costs_only_its_windows(spark):
+    plain = lambda: " ".join("".join(DRAW.choice("abcdefgh") for _ in range(6)) for _ in range(12))
+    asked = " ".join(f"{plain()} Tom" for _ in range(6)) + f" {plain()} 12 {plain()} 7 {plain()}"
+    first, numbers = asked.replace("Tom", "Ann", 1), asked.replace(" 12 ", " 4 ").replace(" 7 ", " 4 ")
+    mixed = asked.replace("Tom", "Ann", 3)  # three of each, so no window with the name counts
+    docs = spark.createDataFrame([(0, first), (1, numbers), (2, mixed)], "doc_id long, text string")
+    found = benchmark_templates.find_questions(docs, spark.createDataFrame([(5, asked)], "item_id long, text string")).collect()
+    windows = len(asked.split()) - 4
+    assert sorted((r["doc_id"], round(r["share"] * windows)) for r in found) == [(0, windows - 5), (1, windows - 10)]
+
+
 def test_copies_of_questions_with_few_plain_words(spark):
     asked = ["What is 12 + 7 * 3 - 4?", "Why so?", "Name", "How many apples fell down?", None, "?!"]
     texts = [*(f'Intro "{a}" and more ?!' for a in asked[:4]), "What is 12 * 7 + 3 - 4?", "Why", "so?", "Intro", None, *asked[:4]]
