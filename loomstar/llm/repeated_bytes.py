@@ -68,33 +68,35 @@ def _binaries(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.A
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(starts, lengths)])])
 
 
-def sort_suffixes(data: np.ndarray, depth: int) -> np.ndarray:
-    """The positions of data ordered by the depth bytes or more that follow, ties in any order.
+def sort_suffixes(data: np.ndarray) -> np.ndarray:
+    """The positions of data in the order of the bytes from there to the end.
 
-    Each turn joins as many ranks of neighbouring pieces as fit 63 bits, so few turns are needed.
+    Each turn joins as many ranks of neighbouring pieces as fit 63 bits, so few turns are needed,
+    and sorts only the suffixes that still tie with others.
     """
     size, covered = len(data), 1
     present = np.bincount(data, minlength=256) > 0
-    rank, different = np.cumsum(present)[data], int(present.sum())  # from 1; 0 stands for the end
-    while True:
-        parts = min(int(63 / np.log2(different + 1)), -(-depth // covered))
-        key = rank.copy()
+    rank, different = np.zeros(size + 1, np.int64), int(present.sum())  # from 1; 0 stands for the end
+    rank[:size] = np.cumsum(present)[data]
+    order, slots, tied = np.empty(size, np.int64), np.arange(size), np.arange(size)
+    while len(tied):
+        parts = int(63 / np.log2(different + 1))
+        key = rank[tied]
         for part in range(1, parts):
             key *= different + 1
-            key[: max(size - part * covered, 0)] += rank[part * covered :]
+            key += rank[np.minimum(tied + part * covered, size)]
         covered *= parts
-        order = np.argsort(key)
-        if covered >= depth:
-            return order
-        ordered = key[order]
-        new = np.ones(size, np.int64)
-        new[1:] = ordered[1:] != ordered[:-1]
-        new = np.cumsum(new)
-        different = int(new[-1])
-        if different == size:
-            return order
-        rank = np.empty(size, np.int64)
-        rank[order] = new
+        turn = np.argsort(key)
+        tied, key = tied[turn], key[turn]
+        order[slots] = tied
+        new = np.ones(len(tied) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        # The rank is the first place of all suffixes that tie, so settled ones keep theirs.
+        rank[tied] = slots[np.maximum.accumulate(np.where(new[:-1], np.arange(len(tied)), 0))] + 1
+        different = size
+        rest = ~(new[:-1] & new[1:])
+        slots, tied = slots[rest], tied[rest]
+    return order
 
 
 def common_lengths(sums: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -120,9 +122,9 @@ def common_lengths(sums: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.n
 
 
 def matching_suffixes(data: np.ndarray) -> np.ndarray:
-    """For each position, how many bytes from there also stand elsewhere in data; exact up to LENGTH."""
+    """For each position, how many bytes from there also stand elsewhere in data; in full."""
     size = len(data)
-    order = sort_suffixes(data, 2 * LENGTH)
+    order = sort_suffixes(data)
     transform = np.where(order > 0, data[order - 1].astype(np.int64), -1)
     sums = prefix_hashes(data)
     longest = np.zeros(size, np.int64)

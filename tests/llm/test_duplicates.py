@@ -72,6 +72,22 @@ def test_matching_suffixes():
     assert repeated_bytes.matching_suffixes(np.frombuffer(data, np.uint8)).tolist() == expected
 
 
+def test_matches_longer_than_a_stretch():
+    # Near copies that differ at the front and at the back in turn, so matches run on into the next copy.
+    draw = random.Random(0)
+    core = [draw.choice(b"abcdefgh") for _ in range(672)]
+    data = b""
+    for low, high in [(0, 170), (480, 672)] * 30:
+        changed = {draw.randrange(low, high): draw.choice(b"uvwxyz") for _ in range(2)}
+        data += bytes(changed.get(i, c) for i, c in enumerate(core)) + b"\xff"
+    length, seen = repeated_bytes.LENGTH, {}
+    for i in range(len(data) - length + 1):
+        seen.setdefault(data[i : i + length], []).append(i)
+    expected = {i for places in seen.values() if len(places) > 1 for i in places}
+    found = repeated_bytes.matching_suffixes(np.frombuffer(data, np.uint8))
+    assert set(np.flatnonzero(found >= length).tolist()) == expected
+
+
 def test_repeated_bytes_equal_brute_force(spark, monkeypatch):
     shared, copy = _text(120), _text(400)
     texts = [_text(60) + shared + _text(50), _text(9) + shared, shared[3:] + "é" * 300, copy, copy, _edited(copy, 3), "ab" * 500, None, "", "short"]
