@@ -114,3 +114,14 @@ def test_passages(spark, tmp_path):
     found = {r["doc_id"]: r for r in near_passages.near_passages(docs, f"file://{tmp_path}/p").collect()}
     assert set(found) == {0, 1} and found[0]["other_id"] == 1
     assert found[0]["first_word"] <= 220 and found[0]["last_word"] >= 249
+
+
+def test_passage_that_the_first_and_last_document_lack(spark, tmp_path):
+    # The first and last text hold every five words of the passage, each time among other words.
+    passage = _text(50)
+    words = passage.split()
+    pieces = lambda: " ".join(f"{_text(46)} {' '.join(words[i : i + 5])} {_text(46)}" for i in range(46) for _ in range(8))
+    texts = [pieces(), f"{_text(60)} {passage} {_text(60)}", f"{_text(30)} {passage} {_text(90)}", pieces()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_passages.near_passages(docs, f"file://{tmp_path}/p").collect()
+    assert sorted((r["doc_id"], r["other_id"]) for r in found) == [(1, 2), (2, 1)]
