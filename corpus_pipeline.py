@@ -39,9 +39,14 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens and token_ids of the final texts. A null text has no tokens."""
-    encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), byte_pairs.share_vocabulary(spark))
-    return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """doc_id, n_tokens and token_ids of the final texts, and a digest of the bytes they decode to.
+
+    A null text has no tokens. The digest equals that of the text if the ids stand for all of it.
+    """
+    vocabulary = byte_pairs.share_vocabulary(spark)
+    encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text")
+    decoded = byte_pairs.decode_documents(encoded, vocabulary)
+    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import random
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from loomstar.llm import byte_pairs, token_counts
 
 ODD = [
@@ -48,6 +49,14 @@ def test_digests(spark, encoding):
         assert row["decoded_sha256"] == hashlib.sha256((ODD[row["doc_id"]] or "").encode()).hexdigest()
 
 
+def test_last_stage_decodes_its_tokens(spark, encoding):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    for row in corpus_pipeline.encode_tokens(spark, docs, "").collect():
+        text = ODD[row["doc_id"]] or ""
+        assert row["token_ids"] == encoding.encode_ordinary(text) and row["n_tokens"] == len(row["token_ids"])
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_line_counts_add_up(spark, encoding):
     docs = spark.createDataFrame(list(enumerate(_texts())), "doc_id long, text string")
     found = {}
