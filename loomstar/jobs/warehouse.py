@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.operators.checks import LENGTH_LIMITS
-from loomstar.operators.facts import keyed_grain_measures, snapshot_measures, upsert_facts as _upsert
+from loomstar.operators.facts import keyed_grain_measures, snapshot_measures, upserted_dates
 from loomstar.plans import bootstrap
 from loomstar.plans.imports import DEFAULT_IMPORT_DATE, facts_with_member_text, process_import as _process_import
 from loomstar.plans.warehouse import WarehouseStore
@@ -50,9 +50,9 @@ def process_import(
     rejected and nothing is written, as a database with varchar limits would do.
     """
     store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "warehouse"), base_dir)
-    before = store.tables()
     pending = store.begin()
-    after = _process_import(before, p_date, put=pending.put)
+    before = pending.tables()
+    after = _process_import(before, p_date, version=pending)
     if strict:
         bad = new_member_violations(before, after)
         if bad is not None and bad.limit(1).count() > 0:
@@ -70,9 +70,10 @@ def upsert_facts(
         raise ValueError(f"{p_date} is not in dim_time")
     grains = snapshot_measures(t["staging_imap"]).withColumn("time_date", F.lit(p_date))
     new_facts = keyed_grain_measures(grains, t["dim_time"], t["dim_location"], t["dim_factory"], t["dim_product"])
-    facts = _upsert(t["fact_labor_metrics"], new_facts)
     store = WarehouseStore(spark, out_dir or scratch_path(spark, "upsert"), {"fact_labor_metrics": table_path(base_dir, "fact_labor_metrics")})
-    return store.commit({"fact_labor_metrics": facts})["fact_labor_metrics"]
+    pending = store.begin()
+    pending.put("fact_labor_metrics", *upserted_dates(t["fact_labor_metrics"], new_facts))
+    return pending.commit()["fact_labor_metrics"]
 
 
 def month_key_lookup(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Each report row arrives as an array of (header, value) cells in column order; headers differ
 per report. A column's value is the first non-blank cell whose header equals one of its
-aliases exactly, in alias order; failing that, the last cell whose header normalizes like an
-alias (lower-cased, only a-z0-9 kept), even if blank. The resolution is a handful of array
-lambdas per row, so conforming is map-only: the largest table is not shuffled until exact
-duplicate deliveries are dropped.
+aliases exactly, in alias order; failing that, the same with headers and aliases normalized
+(lower-cased, only a-z0-9 kept), where of headers that normalize alike only the last counts, even
+if blank. The resolution is a handful of array lambdas per row, so conforming is map-only: the
+largest table is not shuffled until exact duplicate deliveries are dropped.
 """
 
 from __future__ import annotations
@@ -68,19 +68,25 @@ def normalized_aliases(column: str) -> list[str]:
 
 
 def _alias_maps() -> tuple[dict[str, int], dict[str, int], dict[str, int]]:
-    """Lookup tables: exact alias -> column index and alias rank; normalized alias -> column index.
+    """Lookup tables: exact alias -> its rank; exact alias, and normalized alias -> the column and
+    the rank of the normalized alias in it, as one number.
 
     Every alias and every normalized alias belongs to exactly one column, so one lookup per
     cell tags it with the only column it can feed.
     """
-    exact_col, exact_rank, loose_col = {}, {}, {}
+    exact_rank, exact_norm, loose = {}, {}, {}
     for idx, (col, aliases) in enumerate(COLUMN_ALIASES.items()):
+        norms = normalized_aliases(col)
         for rank, alias in enumerate(aliases, start=1):
-            exact_col[alias] = idx
             exact_rank[alias] = rank
-        for norm in normalized_aliases(col):
-            loose_col[norm] = idx
-    return exact_col, exact_rank, loose_col
+            exact_norm[alias] = idx * _NORM_RANKS + norms.index(normalize_header_py(alias))
+        for rank, norm in enumerate(norms):
+            loose[norm] = idx * _NORM_RANKS + rank
+    return exact_rank, exact_norm, loose
+
+
+# More than any column has aliases, so that column and rank fit into one number.
+_NORM_RANKS = 16
 
 
 def _map_literal(d: dict) -> Column:
@@ -88,32 +94,32 @@ def _map_literal(d: dict) -> Column:
 
 
 def annotated_cells(cells: Column) -> Column:
-    """cells tagged with the column each can feed (lc), its exact alias rank (er, 0 if none),
-    its position and whether its value is non-blank; cells feeding no column are dropped.
+    """cells tagged with the normalized alias each matches (na, which tells the column too), its exact
+    alias rank (er, 0 if none), its position and whether its value is non-blank; cells feeding no
+    column are dropped.
 
     A header is normalized only when it is not an exact alias, so the common case costs two
     map lookups and no regular expression.
     """
-    exact_col, exact_rank, loose_col = _alias_maps()
-    ec, er, lc = _map_literal(exact_col), _map_literal(exact_rank), _map_literal(loose_col)
+    exact_rank, exact_norm, loose = _alias_maps()
+    en, er, ln = _map_literal(exact_norm), _map_literal(exact_rank), _map_literal(loose)
     tagged = F.transform(
         cells,
         lambda c, i: F.struct(
-            F.coalesce(F.element_at(ec, c["header"]), F.element_at(lc, normalize_header(c["header"])), F.lit(-1)).alias("lc"),
             F.coalesce(F.element_at(er, c["header"]), F.lit(0)).alias("er"),
+            F.coalesce(F.element_at(en, c["header"]), F.element_at(ln, normalize_header(c["header"])), F.lit(-1)).alias("na"),
             i.alias("pos"),
             c["value"].alias("v"),
             (~is_blank_ws(c["value"])).alias("ok"),
         ),
     )
-    return F.filter(tagged, lambda c: c["lc"] >= 0)
-
+    return F.filter(tagged, lambda c: c["na"] >= 0)
 
-def _of_column(idx: int):
-    def match(c: Column) -> Column:
-        return c["lc"] == F.lit(idx)
 
-    return match
+def cells_of_column(cells2: Column, column: str) -> Column:
+    """The tagged cells whose headers match an alias of column, exactly or after normalizing."""
+    first = STAGING_COLUMNS.index(column) * _NORM_RANKS
+    return F.filter(cells2, lambda c: (c["na"] >= F.lit(first)) & (c["na"] < F.lit(first + _NORM_RANKS)))
 
 
 def _exact_nonblank(c: Column) -> Column:
@@ -121,24 +127,30 @@ def _exact_nonblank(c: Column) -> Column:
 
 
 def resolve_column(cells2: Column, column: str) -> Column:
-    """The raw value feeding one staging column, from tagged cells.
+    """The raw value feeding one staging column, from tagged cells; a blank one if all are blank.
 
-    A cell matching an alias exactly also matches it after normalizing, so the cells of a
-    column are those tagged with it. The exact pick is the non-blank exact cell of lowest alias
-    rank (then position); failing that, the column's last cell, blank or not.
+    The exact pick is the non-blank exact cell of lowest alias rank (then position). Failing that,
+    each normalized alias in turn offers the last cell that matches it.
     """
-    idx = STAGING_COLUMNS.index(column)
-    mine = F.filter(cells2, _of_column(idx))
+    mine = cells_of_column(cells2, column)
     exact = F.array_min(F.filter(mine, _exact_nonblank))["v"]
-    loose = F.try_element_at(mine, F.lit(-1))["v"]
-    return F.coalesce(exact, loose)
+    first = STAGING_COLUMNS.index(column) * _NORM_RANKS
+    aliases = F.array(*[F.lit(first + i) for i in range(len(normalized_aliases(column)))])
+    offered = F.transform(aliases, lambda a: F.try_element_at(F.filter(cells2, lambda c: c["na"] == a), F.lit(-1)))
+    loose = F.get(F.filter(offered, lambda c: c["ok"]), F.lit(0))["v"]
+    return F.coalesce(exact, loose, F.try_element_at(mine, F.lit(-1))["v"])
 
 
 def resolved_values(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Rows with one raw (uncleaned) string column per staging column, prefixed raw_."""
+    """Rows with one raw (uncleaned) string column per staging column, prefixed raw_, and for number
+    columns whether any header matches, prefixed has_."""
     keep = keep if keep is not None else ["source_id", "row_no", "title"]
     annotated = rows.select(*keep, annotated_cells(F.col("cells")).alias("_cells"))
-    return annotated.select(*keep, *[resolve_column(F.col("_cells"), c).alias(f"raw_{c}") for c in STAGING_COLUMNS])
+    return annotated.select(
+        *keep,
+        *[resolve_column(F.col("_cells"), c).alias(f"raw_{c}") for c in STAGING_COLUMNS],
+        *[(F.size(cells_of_column(F.col("_cells"), c)) > 0).alias(f"has_{c}") for c in NUMERIC_COLUMNS],
+    )
 
 
 def conform_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -151,7 +163,7 @@ def conform_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     raw = resolved_values(rows, keep)
     parsed = raw.select(
         *keep,
-        *[F.col(f"raw_{c}") for c in NUMERIC_COLUMNS],
+        *[F.col(f"{kind}_{c}") for kind in ("raw", "has") for c in NUMERIC_COLUMNS],
         *[_TEXT_CLEANERS[c](F.col(f"raw_{c}")).alias(c) for c in TEXT_COLUMNS],
         *[parse_int_cell(F.col(f"raw_{c}")).alias(f"_num_{c}") for c in INT_COLUMNS],
         *[parse_percent_cell(F.col(f"raw_{c}")).alias(f"_num_{c}") for c in PERCENT_COLUMNS],
@@ -161,7 +173,7 @@ def conform_rows(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *TEXT_COLUMNS,
         *[F.col(f"_num_{c}.value").alias(c) for c in NUMERIC_COLUMNS],
         *[F.col(f"_num_{c}") for c in NUMERIC_COLUMNS],
-        *[F.col(f"raw_{c}") for c in NUMERIC_COLUMNS],
+        *[F.col(f"{kind}_{c}") for kind in ("raw", "has") for c in NUMERIC_COLUMNS],
     )
     key = [c for c in ("source_id", "row_no") if c in keep]
     return typed.dropDuplicates(key) if key else typed

@@ -118,35 +118,31 @@ def keyed_grain_measures(
     return keyed.join(F.broadcast(times), "time_date", "inner").select(*GRAIN_IDS, *MEASURES)
 
 
-def upsert_facts(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-    """The fact table after upserting new_facts(time_id, location_id, factory_id, product_id, measures).
+def upserted_dates(facts: DataFrame, new_facts: DataFrame) -> tuple[DataFrame, list[int]]:
+    """All facts of the dates in new_facts after upserting these, and the time ids of the dates.
 
-    A stored fact on the same grain keeps its fact_id and takes all four new measures, even
-    NULL; other stored facts stay; new grains get fresh ids above the stored maximum. Only the
-    snapshot dates present in the batch are joined; every other date passes through without a
-    shuffle, filtered by a broadcast list of the batch's time ids (one per date).
+    new_facts has time_id, location_id, factory_id, product_id and the measures. A stored fact on
+    the same grain keeps its fact_id and takes all four new measures, even NULL; other stored
+    facts of those dates stay; new grains get fresh ids above the stored maximum.
     """
-    # The batch is aggregated already, far smaller than its rows; materializing it once keeps
-    # the date list, the merge and the final union from each recomputing it.
+    # The batch is aggregated already, far smaller than its rows.
     new_facts = cut_lineage(new_facts)
-    batch_times = new_facts.select("time_id").distinct()
-    untouched = facts.join(F.broadcast(batch_times), "time_id", "left_anti")
-    touched = facts.join(F.broadcast(batch_times), "time_id", "left_semi")
-    old = touched.select(*[F.col(c).alias(f"_old_{c}") if c in MEASURES + ["fact_id"] else F.col(c) for c in FACT_COLUMNS])
-    new = new_facts.select(*GRAIN_IDS, *[F.col(m).alias(f"_new_{m}") for m in MEASURES], F.lit(True).alias("_in_batch"))
-    merged = old.join(new, GRAIN_IDS, "full_outer").select(
-        F.col("_old_fact_id").alias("fact_id"),
-        *GRAIN_IDS,
-        *[
-            F.when(F.col("_in_batch"), F.col(f"_new_{m}")).otherwise(F.col(f"_old_{m}")).alias(m)
-            for m in MEASURES
-        ],
-    )
-    kept = merged.filter(F.col("fact_id").isNotNull())
-    fresh = assign_surrogate_keys(
-        merged.filter(F.col("fact_id").isNull()).drop("fact_id"), "fact_id", GRAIN_IDS, max_id(facts, "fact_id")
-    )
-    return untouched.select(*FACT_COLUMNS).unionByName(kept.select(*FACT_COLUMNS)).unionByName(fresh.select(*FACT_COLUMNS))
+    dates = [r[0] for r in new_facts.select("time_id").distinct().collect()]  # a bound set by the calendar
+    old = facts.filter(F.col("time_id").isin(dates)).select("fact_id", *GRAIN_IDS, F.struct(*MEASURES).alias("_old"))
+    new = new_facts.select(*GRAIN_IDS, F.struct(*MEASURES).alias("_new"))
+    merged = old.join(new, GRAIN_IDS, "full_outer")
+    measures = F.coalesce("_new", "_old")
+    merged = cut_lineage(merged.select("fact_id", *GRAIN_IDS, *[measures[m].alias(m) for m in MEASURES]))
+    fresh = merged.filter("fact_id IS NULL").drop("fact_id")
+    fresh = assign_surrogate_keys(fresh, "fact_id", GRAIN_IDS, max_id(facts, "fact_id"))
+    return merged.filter("fact_id IS NOT NULL").unionByName(fresh).select(*FACT_COLUMNS), dates
+
+
+def upsert_facts(facts: DataFrame, new_facts: DataFrame) -> DataFrame:
+    """The whole fact table after the upsert; see upserted_dates."""
+    touched, dates = upserted_dates(facts, new_facts)
+    others = facts.filter(F.col("time_id").isNull() | ~F.col("time_id").isin(dates))
+    return others.select(*FACT_COLUMNS).unionByName(touched)
 
 
 _LOC = """lower(trim(address, ' ')) AS address, upper(trim(split_part(city, '/', 1), ' ')) AS city,

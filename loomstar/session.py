@@ -69,6 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside path."""
+    _, hpath, fs = _fs(spark, path)
+    return [str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -123,6 +129,7 @@ __all__ = [
     "scratch_path",
     "cut_lineage",
     "path_exists",
+    "subfolders",
     "write_commit",
     "latest_commit",
 ]

@@ -38,17 +38,18 @@ def blank(v) -> bool:
 
 
 def resolve(cells: list[tuple[str, str | None]], column: str):
+    """(value, whether any header matches)"""
     aliases = COLUMN_ALIASES[column]
     for a in aliases:
         for h, v in cells:
             if h == a and not blank(v):
-                return v
-    norms = {norm(a) for a in aliases}
-    found = None
-    for h, v in cells:
-        if h is not None and norm(h) in norms:
-            found = (v,)
-    return found[0] if found else None
+                return v, True
+    last_of = {norm(h): v for h, v in cells if h is not None}
+    for a in aliases:
+        if not blank(last_of.get(norm(a))):
+            return last_of[norm(a)], True
+    matching = [v for h, v in cells if h is not None and norm(h) in {norm(a) for a in aliases}]
+    return (matching[-1], True) if matching else (None, False)
 
 
 def text(v):
@@ -113,7 +114,7 @@ CLEAN = {
 def conform_record(cells) -> dict:
     out = {}
     for col in COLUMN_ALIASES:
-        raw = resolve(cells, col)
+        raw, _ = resolve(cells, col)
         if col in CLEAN:
             out[col] = CLEAN[col](raw)
         elif col in ("total_workers", "line_workers"):

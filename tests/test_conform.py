@@ -28,6 +28,9 @@ def test_alias_priority_and_fallbacks(spark):
             [("Total Workers", "0"), ("Workers Total", "9")],
             [("Total Workers", "n/a"), ("Workers Total", "9")],
             [("Female Workers", "120")],
+            [("TOTAL WORKERS", "5"), ("workers total", " ")],
+            [("workers total", "4"), ("TOTAL WORKERS", "5"), ("total-workers", "6")],
+            [("TOTAL WORKERS", "5"), ("total-workers", None), ("workers total", "4")],
         ],
     )
     assert out[3]["factory_name"] == "A"
@@ -38,6 +41,7 @@ def test_alias_priority_and_fallbacks(spark):
     assert out[8]["total_workers"] == 0
     assert out[9]["total_workers"] is None
     assert out[10]["pct_female"] == Decimal("120.00")
+    assert [out[i]["total_workers"] for i in (11, 12, 13)] == [5, 6, 4]
 
 
 def test_value_cleaning(spark):
