@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from loomstar.operators.checks import LENGTH_LIMITS
 from loomstar.operators.facts import keyed_grain_measures, snapshot_measures, upserted_dates
 from loomstar.plans import bootstrap
-from loomstar.plans.imports import DEFAULT_IMPORT_DATE, facts_with_member_text, process_import as _process_import
-from loomstar.plans.warehouse import WarehouseStore
+from loomstar.plans.imports import DEFAULT_IMPORT_DATE, facts_with_member_text, load_staged, process_import as _process_import
+from loomstar.plans.staging import stage_reports
+from loomstar.plans.warehouse import WarehouseStore, create_tables
 from loomstar.session import scratch_path
 from loomstar.sources.tables import read_table, table_path
 
@@ -61,6 +62,37 @@ def process_import(
     return facts_with_member_text(written, p_date).drop("time_date")
 
 
+def load_staged_reports(
+    spark: SparkSession, base_dir: str, p_date: _dt.date = DEFAULT_IMPORT_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Stage all reports behind the rows already waiting, then load everything staged as the snapshot
+    of p_date; returns that date's facts by member text.
+
+    Staging and loading are two commits. The load empties staging of exactly the rows it read.
+    """
+    store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "warehouse"), base_dir)
+    version = store.begin()
+    stage_reports(version, read_table(spark, base_dir, "report_rows"), read_table(spark, base_dir, "report_sources"))
+    version.commit()
+    return facts_with_member_text(load_staged(store, p_date), p_date).drop("time_date")
+
+
+def warehouse_init(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop the six warehouse tables and create them empty, ready for a load.
+
+    Returns per table its columns, those that may not be null, and how many rows were dropped. The
+    tables in base_dir are what the store in out_dir shows until then; their files stay.
+    """
+    store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "warehouse"), base_dir)
+    dropped = {name: table.count() for name, table in store.tables().items()}
+    create_tables(store)
+    created = [(name, store.declared(name), rows) for name, rows in dropped.items()]
+    return spark.createDataFrame(
+        [(name, schema.names, [f.name for f in schema if not f.nullable], rows) for name, schema, rows in created],
+        "table_name string, column_names array<string>, required_columns array<string>, rows_dropped bigint",
+    )
+
+
 def upsert_facts(
     spark: SparkSession, base_dir: str, p_date: _dt.date = DEFAULT_IMPORT_DATE, out_dir: str | None = None
 ) -> DataFrame:

@@ -184,8 +184,8 @@ TEXT_LIMITS = {"address": 255, "city": 100, "state": 100, "country_region": 100,
 PRODUCT_LIMIT = 100
 
 
-def quarantine(conformed: DataFrame, numbers_only: bool = False) -> DataFrame:
-    """(source_id, row_no, column_name, reason) for every value the warehouse types reject.
+def rejected_cells(numbers_only: bool = False) -> Column:
+    """The values of a conformed row that the warehouse types reject, as (column_name, reason).
 
     int_range: a worker count outside int. decimal_range: a percentage of 1000 or more after
     rounding. too_long: canonical location text, in rows whose six location fields are all
@@ -193,39 +193,24 @@ def quarantine(conformed: DataFrame, numbers_only: bool = False) -> DataFrame:
     """
     from loomstar.operators.canonical import DEFAULT_RULES, complete_location
 
-    checks = []
-    for c in INT_COLUMNS:
-        checks.append(F.when(F.col(f"_num_{c}.overflow"), F.struct(F.lit(c).alias("column_name"), F.lit("int_range").alias("reason"))))
-    for c in PERCENT_COLUMNS:
-        checks.append(F.when(F.col(f"_num_{c}.overflow"), F.struct(F.lit(c).alias("column_name"), F.lit("decimal_range").alias("reason"))))
-    if numbers_only:
-        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        return (
-            conformed.select("source_id", "row_no", F.explode(found).alias("_q"))
-            .select("source_id", "row_no", "_q.column_name", "_q.reason")
-        )
-    complete = complete_location()
-    canon = {
-        "address": DEFAULT_RULES.apply("address", F.col("address")),
-        "city": DEFAULT_RULES.apply("city", F.col("city")),
-        "state": DEFAULT_RULES.apply("state", F.col("state")),
-        "country_region": DEFAULT_RULES.apply("country", F.col("country_region")),
-        "postal_code": DEFAULT_RULES.apply("postal_code", F.col("postal_code")),
-        "region": DEFAULT_RULES.apply("region", F.col("region")),
-    }
-    for c, limit in TEXT_LIMITS.items():
-        checks.append(
-            F.when(complete & (F.length(canon[c]) > limit), F.struct(F.lit(c).alias("column_name"), F.lit("too_long").alias("reason")))
-        )
-    product = DEFAULT_RULES.apply("product_type", F.col("product_type"))
-    checks.append(
-        F.when(F.length(product) > PRODUCT_LIMIT, F.struct(F.lit("product_type").alias("column_name"), F.lit("too_long").alias("reason")))
-    )
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-    return (
-        conformed.select("source_id", "row_no", F.explode(found).alias("_q"))
-        .select("source_id", "row_no", "_q.column_name", "_q.reason")
-    )
+    def check(bad: Column, column: str, reason: str) -> Column:
+        return F.when(bad, F.struct(F.lit(column).alias("column_name"), F.lit(reason).alias("reason")))
+
+    checks = [check(F.col(f"_num_{c}.overflow"), c, "int_range") for c in INT_COLUMNS]
+    checks += [check(F.col(f"_num_{c}.overflow"), c, "decimal_range") for c in PERCENT_COLUMNS]
+    if not numbers_only:
+        for c, limit in TEXT_LIMITS.items():
+            stored = DEFAULT_RULES.apply("country" if c == "country_region" else c, F.col(c))
+            checks.append(check(complete_location() & (F.length(stored) > limit), c, "too_long"))
+        product = DEFAULT_RULES.apply("product_type", F.col("product_type"))
+        checks.append(check(F.length(product) > PRODUCT_LIMIT, "product_type", "too_long"))
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def quarantine(conformed: DataFrame, numbers_only: bool = False) -> DataFrame:
+    """(source_id, row_no, column_name, reason) for every value the warehouse types reject."""
+    found = conformed.select("source_id", "row_no", F.explode(rejected_cells(numbers_only)).alias("_q"))
+    return found.select("source_id", "row_no", "_q.column_name", "_q.reason")
 
 
 def without_quarantined_sources(conformed: DataFrame, quarantined: DataFrame) -> DataFrame:

@@ -143,12 +143,16 @@ class PendingVersion:
         self.replaced[name] = {"base": before["base"], "parts": before["parts"] | {str(p): written.get(str(p)) for p in parts}}
         return self._read(name)
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Write df as a further part of a table and return what was written. Others may append meanwhile."""
+    def append(self, name: str, df: DataFrame, notes: list[str] | None = None) -> DataFrame:
+        """Write df as a further part of a table and return what was written.
+
+        notes are further columns to keep in the files; readers of the table don't see them.
+        """
         path = f"{self._folder(name)}-{uuid.uuid4().hex}"
-        df.select(*column_names(name)).write.parquet(path)
+        rows = df.select(*(notes or []), *column_names(name))
+        rows.write.parquet(path)
         self.added.setdefault(name, {})[path] = path
-        return read_tables(self.store.spark, {name: path})[name]
+        return self.store.spark.read.schema(rows.schema).parquet(path)
 
     def drain(self, name: str) -> DataFrame:
         """Take away exactly the rows that tables() shows; parts appended meanwhile stay."""
@@ -170,7 +174,9 @@ class PendingVersion:
             parts = {k: p for k, p in now["parts"].items() if k not in read["parts"]}
             paths[name] = {"base": now["base"] if now["base"] != read["base"] else None, "parts": parts}
         for name, parts in self.added.items():
-            now = _files(paths.get(name))
+            now, read = _files(paths.get(name)), _files(begun.get(name))
+            if now["parts"].keys() - read["parts"].keys():  # both may have given the same new ids
+                raise CommitConflict(f"another commit appended to {name}")
             paths[name] = {"base": now["base"], "parts": now["parts"] | parts}
         return state | {"paths": paths, "declared": state.get("declared", {}) | self.declared}
 

@@ -33,6 +33,10 @@ SCHEMAS = {
         "total_workers INT, line_workers INT, female_workers_count INT, migrant_workers_count INT"
     ),
     "loaded_imports": "job STRING, import_key STRING",
+    "staging_receipts": (
+        "source_id STRING, received_rows BIGINT, staged_rows BIGINT, quarantined_rows BIGINT, loaded_rows BIGINT, "
+        "dropped_rows BIGINT"
+    ),
     "report_sources": "source_id STRING, file_name STRING, title STRING, request_date STRING, received_at TIMESTAMP",
     "report_rows": "source_id STRING, row_no BIGINT, title STRING, cells ARRAY<STRUCT<header: STRING, value: STRING>>",
     "report_workbooks": "source_id STRING, content BINARY, request_date STRING",
@@ -40,6 +44,12 @@ SCHEMAS = {
 }
 
 
+# Rows of reports that may not be staged, as conformed, with what is wrong in them.
+SCHEMAS["quarantined_rows"] = "source_id STRING, row_no BIGINT, rejected ARRAY<STRUCT<column_name: STRING, reason: STRING>>, " + SCHEMAS[
+    "staging_imap"
+].removeprefix("staging_id BIGINT NOT NULL, ")
+
+
 def column_names(name: str) -> list[str]:
     return StructType.fromDDL(SCHEMAS[name]).fieldNames()
 
