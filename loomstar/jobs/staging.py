@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstar.operators import canonical, facts, members
+from loomstar.operators import canonical, facts, members, misspellings
 from loomstar.sources.tables import read_table
 
 
@@ -92,3 +92,8 @@ def load_dim_factory(spark: SparkSession, base_dir: str, load_time: _dt.datetime
 def load_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
     """dim_product after adding staging's new canonical product types."""
     return members.load_dim_product(_t(spark, base_dir, "staging_imap"), _t(spark, base_dir, "dim_product"))
+
+
+def suspect_new_factories(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
+    """Staged factory names that are probably misspellings of stored ones and would become new members."""
+    return misspellings.suspect_new_factories(_t(spark, base_dir, "staging_imap"), _t(spark, base_dir, "dim_factory"), max_distance)
