@@ -54,7 +54,11 @@ def ingest_payloads(spark: SparkSession, base_dir: str, out_dir: str | None = No
     files = cut_lineage(workbooks.number_files(payloads, ["filename", "data", "type", "size", "timeDate"]))
     present = files.filter(F.col("data").isNotNull() & (F.length(F.trim("data")) > 0))
     lines = cut_lineage(workbooks.scan(present.withColumn("content", F.coalesce("content", F.lit(b"").cast("binary"))), "filename"))
-    receipts = ingest.ingest_files(store, lines, present, "filename", "timeDate", today=today, imports_per_commit=imports_per_commit)
+    # Different uploads may share a filename.
+    identity = F.sha2(F.to_json(F.struct("filename", "data", "timeDate")), 256)
+    receipts = ingest.ingest_files(
+        store, lines, present, "filename", "timeDate", today=today, imports_per_commit=imports_per_commit, identity=identity, job="payloads"
+    )
     first_row = (
         lines.filter(F.col("kind") == "row")
         .groupBy("file_no")

@@ -1,21 +1,21 @@
 """Continuous report ingestion with Structured Streaming.
 
-Two streams share one warehouse store:
-
-1. report rows land as they arrive (append-only; a redelivered record is dropped later, since
-   records are keyed by source and row number), partitioned by the report month named in
-   their title, or 'none' when the title names no month;
-2. report sources trigger loads. A source is registered after its rows, so when a source
-   arrives its rows are in the landing table. Each micro-batch re-derives the measures of
-   the snapshot dates it touches from every source of those dates seen so far, in order of
-   received_at then source_id, and upserts them. A source's date is its title month whenever
-   the title names one, so a batch reads only the landing partitions of the months it
-   touches plus 'none', not the whole history. A late correction, or a late-arriving
-   earlier report, therefore lands in the right order, and stored fact ids stay stable.
-
-Each batch commits the warehouse with its batch id as progress; a restarted stream skips
-batches already committed, so no source is loaded twice. Stream checkpoints live under the
-store's root, inside the shared checkpoint folder.
+Two streams share one warehouse store, and either may be first to bring something of a report:
+
+1. report rows land as they arrive, in folders by the month that their title names, or 'none'. An
+   index keeps which source has rows in which folder. A redelivered record is dropped when its
+   source loads, since records are keyed by source and row number;
+2. report sources are remembered as they arrive.
+
+Whatever arrives last makes a source complete. Each micro-batch of either stream derives anew the
+snapshot dates that it touches, from every source of those dates seen so far, in order of
+received_at then source_id, and upserts them. So late rows, a late correction or a late-arriving
+earlier report all end in the right order, and stored fact ids stay stable. A batch reads only the
+folders that hold rows of those sources.
+
+Each batch of sources commits the warehouse with its batch id as progress; a restarted stream skips
+batches already committed. Deriving a date twice gives the same facts, so a repeated batch of rows
+does no harm. Stream checkpoints live under the store's root, inside the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ class ReportStream:
         self.today = today
         root = store.root.rstrip("/")
         self.landing = f"{root}/stream/landing_rows"
+        self.index = f"{root}/stream/landed_sources"
         self.seen = f"{root}/stream/seen_sources"
         self.checkpoints = f"{root}/stream/checkpoints"
 
@@ -59,16 +60,9 @@ class ReportStream:
         return self.spark.createDataFrame([], schema)
 
     def land_rows(self, rows_path: str, trigger: dict | None = None):
-        """Start the stream appending raw report rows to the landing table."""
+        """Start the stream that lands report rows and loads those whose source was there before."""
         stream = self.spark.readStream.schema(SCHEMAS["report_rows"]).parquet(rows_path)
-        stream = stream.withColumn("title_month", _title_month(F.col("title")))
-        writer = (
-            stream.writeStream.format("parquet")
-            .partitionBy("title_month")
-            .option("path", self.landing)
-            .option("checkpointLocation", f"{self.checkpoints}/rows")
-            .outputMode("append")
-        )
+        writer = stream.writeStream.foreachBatch(self._land_batch).option("checkpointLocation", f"{self.checkpoints}/rows")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def load_sources(self, sources_path: str, trigger: dict | None = None):
@@ -77,21 +71,35 @@ class ReportStream:
         writer = stream.writeStream.foreachBatch(self._load_batch).option("checkpointLocation", f"{self.checkpoints}/sources")
         return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def _dated_sources(self) -> DataFrame:
+        seen = self._read(self.seen, SCHEMAS["report_sources"] + ", batch_id BIGINT").dropDuplicates(["source_id"])
+        return _import_dates(seen, "title", "request_date", self.today).select(
+            "source_id", "received_at", F.col("_eff.time_date").alias("time_date"), "batch_id"
+        )
+
+    def _land_batch(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("title_month", _title_month(F.col("title")))
+        rows.write.mode("append").partitionBy("title_month").parquet(self.landing)
+        arrived = cut_lineage(rows.select("source_id", "title_month").distinct())
+        arrived.write.mode("append").parquet(self.index)
+        waiting = self._dated_sources().join(arrived.select("source_id").distinct(), "source_id", "left_semi")
+        touched = cut_lineage(waiting.select("time_date").filter("time_date IS NOT NULL").distinct())
+        if not touched.isEmpty():
+            self._derive(touched)
+
     def _load_batch(self, batch: DataFrame, batch_id: int) -> None:
         done = self.store.progress()
         if done is not None and int(done) >= batch_id:
             return
-        batch.select(*[c.split(" ")[0] for c in SCHEMAS["report_sources"].split(", ")]).withColumn(
-            "batch_id", F.lit(batch_id)
-        ).write.mode("append").parquet(self.seen)
-        seen = self._read(self.seen, SCHEMAS["report_sources"] + ", batch_id BIGINT").dropDuplicates(["source_id"])
-        dated = _import_dates(seen, "title", "request_date", self.today).select(
-            "source_id", "received_at", F.col("_eff.time_date").alias("time_date"), "batch_id"
-        )
-        touched = dated.filter(F.col("batch_id") == batch_id).select("time_date").filter("time_date IS NOT NULL").distinct()
-        candidates = dated.join(touched, "time_date", "left_semi")
-        # One value per touched snapshot month: bounded by the calendar.
-        months = [r[0] for r in touched.select(F.date_format("time_date", "yyyy-MM")).distinct().collect()] + ["none"]
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(self.seen)
+        touched = self._dated_sources().filter(F.col("batch_id") == batch_id).select("time_date")
+        self._derive(touched.filter("time_date IS NOT NULL").distinct(), progress=batch_id)
+
+    def _derive(self, touched: DataFrame, progress: int | None = None) -> None:
+        """Load all sources of the touched dates again, in order, from the rows that have landed."""
+        candidates = self._dated_sources().join(touched, "time_date", "left_semi")
+        index = self._read(self.index, "source_id STRING, title_month STRING").join(candidates, "source_id", "left_semi")
+        months = [r[0] for r in index.select("title_month").distinct().collect()]  # a bound set by the calendar
         landed = (
             self._read(self.landing, SCHEMAS["report_rows"] + ", title_month STRING")
             .filter(F.col("title_month").isin(months))
@@ -105,10 +113,9 @@ class ReportStream:
         rows = conformed.join(ordered.select("source_id", "import_seq", "time_date"), "source_id").select(
             "import_seq", F.col("row_no").alias("row_order"), "time_date", *STAGING_COLUMNS
         )
-        tables = self.store.tables()
         pending = self.store.begin()
-        load_imports(tables, rows, ordered.select("import_seq", "time_date"), put=pending.put)
-        pending.commit(progress=batch_id)
+        load_imports(pending.tables(), rows, ordered.select("import_seq", "time_date"), put=pending.put)
+        pending.commit(progress=progress)
 
 
 def run_available(store: WarehouseStore, rows_path: str, sources_path: str, today: _dt.date = DEFAULT_TODAY) -> dict[str, DataFrame]:
