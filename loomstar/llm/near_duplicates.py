@@ -4,9 +4,11 @@ Every document descends several random trees. At a node it takes the branches na
 smallest shingles under the node's hash functions, so that similar documents mostly share a path.
 Small nodes are compared exhaustively; larger ones branch again. Documents that still share a
 large node after the last level are one family almost always: they are compared with its most
-central member, and those that this doesn't join with the rest are compared with the whole node.
+central member, and those that this doesn't join with the rest are compared with the whole node,
+the most similar first.
 
-What the trees give are candidates. A link counts only if the full shingle sets confirm it.
+What the trees give are candidates. A link counts only if the full shingle sets confirm it. For that,
+texts stream past the one that they are compared with, so each travels once for many comparisons.
 Texts with equal sets are one node of the graph from the start, so copies cost nothing.
 """
 
@@ -35,6 +37,9 @@ SMALL_NODE = 32
 #: differ in 6.4 bits on average, with a standard deviation below 3; unrelated ones in 32.
 HASHES, MAX_SKETCH_BITS = 32, 21
 
+#: Texts that are compared with one other text in one place; with more, that text goes to several.
+TEXTS_PER_PLACE = 500
+
 #: Up to this many ids are sent to all tasks to select texts; beyond, texts are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
@@ -108,11 +113,9 @@ def _alike(percent: int) -> Column:
     return (100 * smaller >= percent * larger) & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= MAX_SKETCH_BITS)
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int, once: bool) -> DataFrame:
-    """Possible links between the rows of left and right that share a path."""
-    apart = F.col("x.node") < F.col("y.node") if once else F.col("x.node") != F.col("y.node")
-    joined = left.alias("x").join(right.alias("y"), (F.col("x.path") == F.col("y.path")) & apart & _alike(percent))
-    return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+def _pairs(left: DataFrame, right: DataFrame, apart: Column, percent: int) -> DataFrame:
+    """Rows of left as x beside those of right as y that share a path and can be linked."""
+    return left.alias("x").join(right.alias("y"), (F.col("x.path") == F.col("y.path")) & apart & _alike(percent))
 
 
 def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -124,7 +127,7 @@ def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         paths = cut_lineage(paths.join(sizes, "path"))
         small = paths.filter(F.col("size") <= SMALL_NODE).select("path", "node", "n_shingles", "sketch")
-        pairs = _pairs(small, small, percent, once=True)
+        pairs = _pairs(small, small, F.col("x.node") < F.col("y.node"), percent).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         paths = paths.filter(F.col("size") > SMALL_NODE).drop("size")
         if level == LEVELS or paths.isEmpty():
@@ -154,27 +157,37 @@ def _node_hash(hashes: np.ndarray, starts: np.ndarray | None = None) -> np.ndarr
 
 def confirm_links(pairs: DataFrame, docs: DataFrame, ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough. ids has one doc_id for each node."""
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(ids, "node"))
+    places = F.ceil(F.col("count") / TEXTS_PER_PLACE)
+    placed = pairs.join(pairs.groupBy("a").count(), "a").withColumn("place", F.xxhash64("a", F.pmod(F.xxhash64("b"), places)))
+    first = placed.select(F.col("a").alias("node"), "place", F.lit(False).alias("follows")).distinct()
+    roles = first.unionByName(placed.select(F.col("b").alias("node"), "place", F.lit(True).alias("follows")))
+    wanted = cut_lineage(roles.join(ids, "node"))
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("place", "follows", "node", "text")
 
     def confirm(batches):
+        place, a, against = None, None, None
         for batch in batches:
-            good = []
-            sides = [_sets_of(batch.column(c), shingle_words) for c in ("text_a", "text_b")]
-            sets = [[h[i:j] for _, bounds, h in side for i, j in zip(bounds[:-1], bounds[1:], strict=True)] for side in sides]
-            nodes = [batch.column(c).to_numpy().view(np.uint64) for c in ("a", "b")]
-            for x, y, a, b in zip(*sets, *nodes, strict=True):
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                enough = 100 * common >= percent * (len(x) + len(y) - common)
-                # Where a doc_id repeats with other texts, only the text that the node stands for counts.
-                good.append(bool(enough and len(x) and len(y) and _node_hash(x)[0] == a and _node_hash(y)[0] == b))
-            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+            places, follows = batch.column("place").to_pylist(), batch.column("follows").to_pylist()
+            nodes, done, good = batch.column("node").to_numpy(), 0, []
+            for count, bounds, hashes in _sets_of(batch.column("text"), shingle_words):
+                for i in range(count):
+                    row, own = done + i, hashes[bounds[i] : bounds[i + 1]]
+                    # Where a doc_id repeats with other texts, only the text that the node stands for counts.
+                    if not len(own) or _node_hash(own)[0] != nodes[row].view(np.uint64):
+                        continue
+                    if not follows[row]:
+                        place, a, against = places[row], nodes[row], own.copy()
+                    elif places[row] == place:
+                        common = len(np.intersect1d(against, own, assume_unique=True))
+                        if 100 * common >= percent * (len(against) + len(own) - common):
+                            good.append((a, nodes[row]))
+                done += count
+            columns = np.array(good, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
 
-    return both.mapInArrow(confirm, "a long, b long")
+    return texts.repartition("place").sortWithinPartitions("place", "follows").mapInArrow(confirm, "a long, b long").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -192,25 +205,42 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     candidates, large = descend_trees(nodes, percent)
     candidates, large = cut_lineage(candidates), cut_lineage(large)
 
-    stars = _pairs(large, central_members(large), percent, once=False)
-    # First one link for each document, then only what still lies between different groups.
-    nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = cut_lineage(confirm_links(cut_lineage(nearest.unionByName(stars).distinct()), docs, ids, shingle_words, percent))
+    # First one link for each document: to the center of a large node or else to its first candidate.
+    # A document has many large nodes; where all take the smallest center, a family has few.
+    centers = cut_lineage(central_members(large))
+    around = _pairs(large, centers, F.col("x.node") != F.col("y.node"), percent).select(F.col("x.node").alias("b"), F.col("y.node").alias("a"))
+    around = cut_lineage(around.distinct())
+    between_centers = around.join(centers.select(F.col("node").alias("b")).distinct(), "b", "left_semi")
+    star = around.groupBy("b").agg(F.min("a").alias("a"))
+    nearest = candidates.groupBy("b").agg(F.min("a").alias("a")).join(star, "b", "left_anti")
+    first = star.unionByName(nearest).unionByName(between_centers).select("a", "b").distinct()
+    links = cut_lineage(confirm_links(cut_lineage(first), docs, ids, shingle_words, percent))
     groups = cut_lineage(connected_components(links))
 
-    def between(pairs: DataFrame) -> DataFrame:
-        known = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-        joined = pairs.join(known("a"), "a", "left").join(known("b"), "b", "left")
-        return joined.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
-
-    placed = large.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    main = placed.groupBy("path").agg(F.mode("component").alias("main"))
-    outside = placed.join(main, "path").filter("component != main").select(large.columns)
-    rest = between(candidates.unionByName(_pairs(outside, large, percent, once=False)).distinct())
-    rest = cut_lineage(rest.join(links, ["a", "b"], "left_anti"))
-    if not rest.isEmpty():
-        more = confirm_links(rest, docs, ids, shingle_words, percent)
-        groups = connected_components(links.unionByName(more))
+    def placed(rows: DataFrame, node: str = "node") -> DataFrame:
+        """rows with the component that node belongs to so far."""
+        known = groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
+        return rows.join(known, node, "left").withColumn(f"{node}_component", F.coalesce(f"{node}_component", node))
+
+    # Then only what still lies between different components: the most similar pairs, then all.
+    for nearest_only in (True, False):
+        members = cut_lineage(placed(large))
+        counts = members.groupBy("path", "node_component").count()
+        main = counts.groupBy("path").agg(F.max_by("node_component", F.struct("count", "node_component")).alias("main"))
+        outside = members.join(main, "path").filter("node_component <> main")
+        apart = F.col("x.node_component") != F.col("y.node_component")
+        distance = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+        met = _pairs(outside, members, apart, percent)
+        if nearest_only:
+            met = met.groupBy(F.col("x.node").alias("b"), F.col("y.node_component").alias("other")).agg(F.min_by("y.node", F.struct(distance, "y.node")).alias("a"))
+        else:
+            met = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        rest = placed(placed(candidates, "a"), "b").filter("a_component <> b_component").select("a", "b").unionByName(met.select("a", "b"))
+        rest = cut_lineage(rest.distinct())
+        if rest.isEmpty():
+            break
+        links = cut_lineage(links.unionByName(confirm_links(rest, docs, ids, shingle_words, percent)))
+        groups = cut_lineage(connected_components(links))
 
     joined = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
