@@ -33,9 +33,12 @@ TREES, BRANCHES, LEVELS = 8, 3, 3
 #: Documents in a node that are compared with each other.
 SMALL_NODE = 32
 
-#: Hash functions, of which each gives two bits of a 64-bit sketch. At a similarity of 0.8 sketches
-#: differ in 6.4 bits on average, with a standard deviation below 3; unrelated ones in 32.
-HASHES, MAX_SKETCH_BITS = 32, 21
+#: Hash functions whose smallest values name branches.
+HASHES = 32
+
+#: Hash functions that give one bit each of a sketch. At a similarity of 0.8 sketches differ in 25.6
+#: bits on average, with a standard deviation below 5; at 0.5 in 64, unrelated ones in 128.
+SKETCH_BITS, MAX_SKETCH_BITS = 256, 50
 
 #: Texts that are compared with one other text in one place; with more, that text goes to several.
 TEXTS_PER_PLACE = 500
@@ -43,7 +46,7 @@ TEXTS_PER_PLACE = 500
 #: Up to this many ids are sent to all tasks to select texts; beyond, texts are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
-_MULTIPLIERS = powers(0xD1342543DE82EF95, HASHES + 1)[1:]
+_MULTIPLIERS = powers(0xD1342543DE82EF95, SKETCH_BITS + 1)[1:]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,34 +86,40 @@ def sketch_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
             for count, bounds, hashes in _sets_of(batch.column("text"), shingle_words):
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
-                node, bits = np.zeros(count, np.uint64), np.zeros(count, np.uint64)
+                node, bits = np.zeros(count, np.uint64), np.zeros((count, SKETCH_BITS // 64), np.uint64)
                 tokens = np.zeros((count, HASHES), np.uint32)
                 if len(full):
                     starts = bounds[full]
                     node[full] = _node_hash(hashes, starts)
                     for i, multiplier in enumerate(_MULTIPLIERS):
                         least = mix(np.minimum.reduceat(hashes * multiplier, starts))
-                        tokens[full, i] = least >> np.uint64(32)
-                        bits[full] |= (least & np.uint64(3)) << np.uint64(2 * i)
+                        if i < HASHES:
+                            tokens[full, i] = least >> np.uint64(32)
+                        bits[full, i // 64] |= (least & np.uint64(1)) << np.uint64(i % 64)
                 empty = sizes == 0
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * HASHES), pa.array(tokens.ravel().view(np.int32)))
+                lists = lambda rows: pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.ravel()))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(done, count), pa.array(sizes.astype(np.int64)),
-                        pa.array(node.view(np.int64), mask=empty), pa.array(bits.view(np.int64)), lists,
+                        pa.array(node.view(np.int64), mask=empty), lists(bits.view(np.int64)), lists(tokens.view(np.int32)),
                     ],
                     ["doc_id", "n_shingles", "node", "sketch", "tokens"],
                 )
                 done += count
 
-    schema = "doc_id long, n_shingles long, node long, sketch long, tokens array<int>"
+    schema = "doc_id long, n_shingles long, node long, sketch array<long>, tokens array<int>"
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(sketch, schema)
 
 
+def _distance(a: str, b: str) -> Column:
+    """In how many bits two sketches differ."""
+    return sum((F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def _alike(percent: int) -> Column:
     """Whether rows x and y can be similar enough, by the sizes of their sets and by sketch."""
     smaller, larger = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * smaller >= percent * larger) & (F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch"))) <= MAX_SKETCH_BITS)
+    return (100 * smaller >= percent * larger) & (_distance("x.sketch", "y.sketch") <= MAX_SKETCH_BITS)
 
 
 def _pairs(left: DataFrame, right: DataFrame, apart: Column, percent: int) -> DataFrame:
@@ -120,13 +129,15 @@ def _pairs(left: DataFrame, right: DataFrame, apart: Column, percent: int) -> Da
 
 def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """(candidate pairs from small nodes, members of large last nodes)."""
-    paths = nodes.select("node", "n_shingles", "sketch", "tokens", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
+    # Most documents share no path with any other, so paths travel alone until their sizes are known.
+    about = nodes.select("node", "n_shingles", "sketch")
+    paths = nodes.select("node", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     paths = paths.withColumn("path", F.xxhash64("tree", "token")).drop("token")
     found = None
     for level in range(1, LEVELS + 1):
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         paths = cut_lineage(paths.join(sizes, "path"))
-        small = paths.filter(F.col("size") <= SMALL_NODE).select("path", "node", "n_shingles", "sketch")
+        small = paths.filter(F.col("size") <= SMALL_NODE).select("path", "node").join(about, "node")
         pairs = _pairs(small, small, F.col("x.node") < F.col("y.node"), percent).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         found = pairs if found is None else found.unionByName(pairs)
         paths = paths.filter(F.col("size") > SMALL_NODE).drop("size")
@@ -134,19 +145,21 @@ def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
             break
         branch = [(F.col("tree") * 5 + 3 * level + i) % (HASHES - TREES) + TREES for i in range(BRANCHES)]
         tokens = F.array(*[F.struct(F.lit(i).alias("i"), F.get("tokens", b).alias("token")) for i, b in enumerate(branch)])
-        paths = paths.withColumn("next", F.explode(tokens)).withColumn("path", F.xxhash64("path", "next.i", "next.token")).drop("next")
-    return found.distinct(), paths.select("path", "node", "n_shingles", "sketch")
+        paths = paths.join(nodes.select("node", "tokens"), "node").withColumn("next", F.explode(tokens))
+        paths = paths.select("node", "tree", F.xxhash64("path", "next.i", "next.token").alias("path"))
+    return found.distinct(), paths.select("path", "node").join(about, "node")
 
 
 def central_members(large: DataFrame) -> DataFrame:
-    """The member of each large node whose sketch is closest to the majority of every bit."""
-    bit = lambda i: F.shiftright("sketch", i).bitwiseAND(F.lit(1))
-    majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(bit(i)).alias(f"bit{i}") for i in range(2 * HASHES)])
+    """The member of each large node that is closest to the majority in every one of 64 sketch bits."""
+    part = F.get("sketch", F.lit(0))
+    bit = lambda i: F.shiftright(part, i).bitwiseAND(F.lit(1))
+    majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(bit(i)).alias(f"bit{i}") for i in range(64)])
     center = F.lit(0).cast("long")
-    for i in range(2 * HASHES):
+    for i in range(64):
         center = center.bitwiseOR(F.when(2 * F.col(f"bit{i}") > F.col("size"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     placed = large.join(majority.select("path", center.alias("center")), "path")
-    distance = F.struct(F.bit_count(F.col("sketch").bitwiseXOR(F.col("center"))).alias("distance"), "node", "n_shingles", "sketch")
+    distance = F.struct(F.bit_count(part.bitwiseXOR(F.col("center"))).alias("distance"), "node", "n_shingles", "sketch")
     return placed.groupBy("path").agg(F.min(distance).alias("nearest")).select("path", "nearest.node", "nearest.n_shingles", "nearest.sketch")
 
 
@@ -229,7 +242,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         main = counts.groupBy("path").agg(F.max_by("node_component", F.struct("count", "node_component")).alias("main"))
         outside = members.join(main, "path").filter("node_component <> main")
         apart = F.col("x.node_component") != F.col("y.node_component")
-        distance = F.bit_count(F.col("x.sketch").bitwiseXOR(F.col("y.sketch")))
+        distance = _distance("x.sketch", "y.sketch")
         met = _pairs(outside, members, apart, percent)
         if nearest_only:
             met = met.groupBy(F.col("x.node").alias("b"), F.col("y.node_component").alias("other")).agg(F.min_by("y.node", F.struct(distance, "y.node")).alias("a"))
