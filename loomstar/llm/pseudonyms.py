@@ -22,7 +22,8 @@ ROUNDS = 8
 #: For trials only: with a key that everybody knows, anybody can undo the pseudonyms.
 EXAMPLE_KEY = "example"
 
-_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# The domain is one character class, as a repeated group would recurse once for each of its parts.
+_MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-][A-Za-z0-9.-]*\.[A-Za-z0-9-]+"
 _DATE = r"(?:1[6-9]|2[0-3])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 _ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _PHONE = r"(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}[ -]?\d{4}|\+\d{1,3}(?:[ -]?\d{2,4}){3,4}|\d{3}-\d{3}-\d{4}"

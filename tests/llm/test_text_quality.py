@@ -126,3 +126,13 @@ def test_archives(spark, tmp_path):
     assert sorted(map(str, (tuple(r)[:6] for r in rows))) == sorted(map(str, expected))
     for row in written.collect():
         assert zipfile.ZipFile(row["package"].removeprefix("file://")).testzip() is None
+
+
+def test_pseudonyms_in_very_long_values(spark):
+    # Made-up addresses whose domains have far more parts than any real one.
+    texts = ["x@a" + ".a" * 20_000, "x@" + "a" * 50_000, "see x@a.b. Then y@c.d", "1" * 40_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in pseudonyms.pseudonymize_documents(docs, "k").collect()}
+    assert found[0] != texts[0] and found[0][1:] == texts[0][1:]
+    assert found[1] == texts[1] and found[3] == texts[3]
+    assert found[2][5:11] == "@a.b. " and found[2][-4:] == "@c.d"
