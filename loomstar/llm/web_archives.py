@@ -1,14 +1,15 @@
 """Web archives in ZIP packages: written from pages, and read by record without extraction.
 
-A package holds one WARC file and its index, both stored as they are. A reader finds them through
-the central directory at the end of the package, also in its ZIP64 form, and then reads only the
-byte ranges of the records it wants. Pages with equal payloads are kept once; the others are
+A package holds one WARC file and its index, both stored as they are; each record in the file is a
+gzip member of its own. A reader finds both through the central directory at the end of the package,
+also in its ZIP64 form, and then reads and unpacks only the byte ranges of the records it wants. Pages with equal payloads are kept once; the others are
 revisit records that refer to the first.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -24,13 +25,13 @@ from pyspark.sql import functions as F
 from loomstar.session import scratch_path
 from loomstar.sources.tables import read_table
 
-ARCHIVE, INDEX = "archive/data.warc", "indexes/index.jsonl"
+ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 
 #: A package is closed once its archive has this many bytes.
 PACKAGE_BYTES = 256 << 20
 
-#: Index entries that one read task takes at a time.
-READ_ENTRIES = 2_000
+#: Index entries in one range that is read at a time, and the most that a read task is meant to take.
+READ_ENTRIES, TASK_ENTRIES = 2_000, 200_000
 
 _LARGE = 0xFFFFFFFF
 _DATE = "2000-01-01T00:00:00Z"  # records carry no time of their own, so that equal input gives equal files
@@ -90,6 +91,7 @@ class PackageWriter:
         self._write(data)
 
     def add(self, record: bytes) -> None:
+        record = gzip.compress(record, compresslevel=6, mtime=0)
         self.entries.append(f'{{"offset":{self.at - self.start},"length":{len(record)}}}\n')
         self._data(record)
 
@@ -213,6 +215,7 @@ def write_packages(pages: DataFrame, folder: str) -> DataFrame:
 def read_packages(packages: DataFrame) -> DataFrame:
     """The records of packages: page_id, url, record_type, refers_to, payload_digest, payload_bytes, payload.
 
+    packages has the rows that write_packages returns, written or cached, as they are read twice.
     Tasks share the work by ranges of index entries, so one large package has many readers. For
     responses, digest and length are computed from the payload that was read.
     """
@@ -235,12 +238,12 @@ def read_packages(packages: DataFrame) -> DataFrame:
             for uri, offsets, lengths in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
                 reader = PackageReader(uri)
                 for begin in range(0, len(offsets), 200):
-                    records = [parse_record(reader.read(ARCHIVE, o, n)) for o, n in zip(offsets[begin : begin + 200], lengths[begin : begin + 200], strict=True)]
+                    records = [parse_record(gzip.decompress(reader.read(ARCHIVE, o, n))) for o, n in zip(offsets[begin : begin + 200], lengths[begin : begin + 200], strict=True)]
                     yield pa.RecordBatch.from_pylist(records, schema=_RECORDS)
 
     spread = packages.select("package").mapInArrow(ranges, "package string, offsets array<long>, lengths array<long>")
     schema = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
-    return spread.repartition(F.col("package"), F.col("offsets")[0]).mapInArrow(read, schema)
+    return spread.repartition(_read_tasks(packages)).mapInArrow(read, schema)
 
 
 _RECORDS = pa.schema(
@@ -249,6 +252,13 @@ _RECORDS = pa.schema(
 )
 
 
+def _read_tasks(packages: DataFrame) -> int:
+    """Ranges are small rows that stand for much work, so their number of tasks follows from the entries."""
+    entries, ranges = packages.agg(F.sum("entries"), F.sum(F.ceil(F.col("entries") / READ_ENTRIES))).first()
+    wanted = max(packages.sparkSession.sparkContext.defaultParallelism, -(-(entries or 0) // TASK_ENTRIES))
+    return max(1, min(ranges or 0, wanted))
+
+
 def _range_row(uri: str, chunk: list[tuple[int, int]]) -> pa.RecordBatch:
     offsets, lengths = map(list, zip(*chunk, strict=True))
     return pa.RecordBatch.from_arrays([pa.array([uri]), pa.array([offsets]), pa.array([lengths])], ["package", "offsets", "lengths"])
