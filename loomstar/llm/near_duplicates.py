@@ -4,8 +4,9 @@ Every document descends several random trees. At a node it takes the branches na
 smallest shingles under the node's hash functions, so that similar documents mostly share a path.
 Small nodes are compared exhaustively; larger ones branch again. Documents that still share a
 large node after the last level are one family almost always: they are compared with its most
-central member, and those that this doesn't join with the rest are compared with the whole node,
-the most similar first.
+central member, and those that this doesn't join with the rest with the closest of several central
+ones. What then still isn't joined is compared with the whole node, once for each pair, however many
+nodes it shares.
 
 What the trees give are candidates. A link counts only if the full shingle sets confirm it. For that,
 texts stream past the one that they are compared with, so each travels once for many comparisons.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomstar.llm.text_arrays import mix, powers, slices, text_bytes, words
@@ -33,6 +34,9 @@ TREES, BRANCHES, LEVELS = 8, 3, 3
 #: Documents in a node that are compared with each other.
 SMALL_NODE = 32
 
+#: Central members of a large node that stand for it before all are compared.
+CENTRAL = 32
+
 #: Hash functions whose smallest values name branches.
 HASHES = 32
 
@@ -151,7 +155,7 @@ def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
 
 
 def central_members(large: DataFrame) -> DataFrame:
-    """The member of each large node that is closest to the majority in every one of 64 sketch bits."""
+    """The CENTRAL members of each large node, by place from 1, that are closest to the majority in every one of 64 sketch bits."""
     part = F.get("sketch", F.lit(0))
     bit = lambda i: F.shiftright(part, i).bitwiseAND(F.lit(1))
     majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(bit(i)).alias(f"bit{i}") for i in range(64)])
@@ -159,8 +163,15 @@ def central_members(large: DataFrame) -> DataFrame:
     for i in range(64):
         center = center.bitwiseOR(F.when(2 * F.col(f"bit{i}") > F.col("size"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
     placed = large.join(majority.select("path", center.alias("center")), "path")
-    distance = F.struct(F.bit_count(part.bitwiseXOR(F.col("center"))).alias("distance"), "node", "n_shingles", "sketch")
-    return placed.groupBy("path").agg(F.min(distance).alias("nearest")).select("path", "nearest.node", "nearest.n_shingles", "nearest.sketch")
+    order = Window.partitionBy("path").orderBy(F.bit_count(part.bitwiseXOR(F.col("center"))), "node")
+    return placed.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= CENTRAL).drop("center")
+
+
+def _outside(members: DataFrame) -> DataFrame:
+    """Members of large nodes that aren't in the largest component there, with the node's size."""
+    counts = members.groupBy("path", "node_component").count()
+    main = counts.groupBy("path").agg(F.max_by("node_component", F.struct("count", "node_component")).alias("main"), F.sum("count").alias("size"))
+    return members.join(main, "path").filter("node_component <> main").drop("main")
 
 
 def _node_hash(hashes: np.ndarray, starts: np.ndarray | None = None) -> np.ndarray:
@@ -220,7 +231,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     # First one link for each document: to the center of a large node or else to its first candidate.
     # A document has many large nodes; where all take the smallest center, a family has few.
-    centers = cut_lineage(central_members(large))
+    central = cut_lineage(central_members(large))
+    centers = central.filter("place = 1")
     around = _pairs(large, centers, F.col("x.node") != F.col("y.node"), percent).select(F.col("x.node").alias("b"), F.col("y.node").alias("a"))
     around = cut_lineage(around.distinct())
     between_centers = around.join(centers.select(F.col("node").alias("b")).distinct(), "b", "left_semi")
@@ -235,25 +247,31 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         known = groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
         return rows.join(known, node, "left").withColumn(f"{node}_component", F.coalesce(f"{node}_component", node))
 
-    # Then only what still lies between different components: the most similar pairs, then all.
-    for nearest_only in (True, False):
-        members = cut_lineage(placed(large))
-        counts = members.groupBy("path", "node_component").count()
-        main = counts.groupBy("path").agg(F.max_by("node_component", F.struct("count", "node_component")).alias("main"))
-        outside = members.join(main, "path").filter("node_component <> main")
-        apart = F.col("x.node_component") != F.col("y.node_component")
-        distance = _distance("x.sketch", "y.sketch")
-        met = _pairs(outside, members, apart, percent)
-        if nearest_only:
-            met = met.groupBy(F.col("x.node").alias("b"), F.col("y.node_component").alias("other")).agg(F.min_by("y.node", F.struct(distance, "y.node")).alias("a"))
-        else:
-            met = met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-        rest = placed(placed(candidates, "a"), "b").filter("a_component <> b_component").select("a", "b").unionByName(met.select("a", "b"))
-        rest = cut_lineage(rest.distinct())
-        if rest.isEmpty():
-            break
-        links = cut_lineage(links.unionByName(confirm_links(rest, docs, ids, shingle_words, percent)))
-        groups = cut_lineage(connected_components(links))
+    def linked(rest: DataFrame) -> tuple[DataFrame, DataFrame]:
+        more = cut_lineage(links.unionByName(confirm_links(rest, docs, ids, shingle_words, percent)))
+        return more, cut_lineage(connected_components(more))
+
+    # Then only what still lies between different components: first by way of the central members.
+    apart = F.col("x.node_component") != F.col("y.node_component")
+    central = cut_lineage(placed(central))
+    outside = _outside(placed(large)).groupBy("node").agg(F.max_by(F.struct("path", "n_shingles", "sketch", "node_component"), F.struct("size", "path")).alias("one"))
+    closest = F.min_by("y.node", F.struct(_distance("x.sketch", "y.sketch"), "y.node"))
+    to_central = _pairs(outside.select("node", "one.*"), central, apart, percent).groupBy(F.col("x.node").alias("b")).agg(closest.alias("a"))
+    between = _pairs(central, central, apart & (F.col("x.node") < F.col("y.node")), percent).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    rest = placed(placed(candidates, "a"), "b").filter("a_component <> b_component").select("a", "b")
+    rest = cut_lineage(rest.unionByName(to_central.select("a", "b")).unionByName(between).distinct())
+    if not rest.isEmpty():
+        links, groups = linked(rest)
+
+    # Last all pairs. Each is met in the first node that both share: before has a member's earlier ones.
+    paths = large.groupBy("node").agg(F.collect_set("path").alias("paths"))
+    members = placed(large).join(paths, "node").withColumn("before", F.expr("filter(paths, p -> p < path)")).drop("paths")
+    members = cut_lineage(members)
+    new = ~F.arrays_overlap("x.before", "y.before")
+    met = _pairs(_outside(members), members, apart, percent).filter(new).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+    met = cut_lineage(met.distinct())
+    if not met.isEmpty():
+        links, groups = linked(met)
 
     joined = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
