@@ -1,6 +1,6 @@
 """Language identification with hyperdimensional profiles.
 
-Every letter has a random vector of +1 and -1. Three neighbouring letters are bound into one
+Every letter of any script has a vector of +1 and -1, drawn by a hash of its code point. Three neighbouring letters are bound into one
 vector, by multiplying the letters' vectors after shifting each according to its place, and a
 text's profile is the sum over its letter triples. Profiles of the training texts of a language
 add up to its prototype; a text gets the language whose prototype has the highest cosine.
@@ -16,36 +16,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomstar.llm.text_arrays import slices, text_bytes
+from loomstar.llm.text_arrays import mix, slices, text_bytes
 from loomstar.sources.tables import read_table
 
 DIMENSIONS = 512
 
-#: Symbols: a gap, a to z, and five classes that share all other letters.
-_SYMBOLS = 32
+#: Letter triples that are bound at a time, which bounds the memory for it.
+BLOCK = 4_096
 
 UNKNOWN = "und"
 
 
 @cache
-def _symbol_table() -> np.ndarray:
-    """The symbol of every code point; 0 for what is no letter."""
-    table = np.zeros(sys.maxunicode + 1, np.uint8)
+def _small_letters() -> np.ndarray:
+    """The small letter of every code point, as a code point; 0 for what is no letter."""
+    table = np.zeros(sys.maxunicode + 1, np.int64)
     for code in range(sys.maxunicode + 1):
         letter = chr(code)
         if letter.isalpha():
-            small = ord(letter.lower()[0])
-            table[code] = small - 96 if 97 <= small <= 122 else 27 + small % 5
+            table[code] = ord(letter.lower()[0])
     return table
 
 
-@cache
-def triple_vectors(dimensions: int = DIMENSIONS) -> np.ndarray:
-    """The bound vector of every triple of symbols."""
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (_SYMBOLS, dimensions))
-    first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    pairs = (first[:, None] * second[None]).reshape(-1, dimensions)
-    return (pairs[:, None] * letters[None]).reshape(-1, dimensions)
+def letter_vectors(letters: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
+    """The vector of each letter; 0, a gap between words, has one as well."""
+    parts = -(-dimensions // 64)
+    bits = mix((letters[:, None] * parts + np.arange(1, parts + 1)).astype(np.uint64))
+    return np.unpackbits(bits.view(np.uint8), axis=1)[:, :dimensions].astype(np.float32) * 2 - 1
+
+
+def profile(triples: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
+    """The sum of the bound vectors of letter triples; whole numbers, so the order doesn't matter."""
+    codes, counts = np.unique(triples, return_counts=True)
+    total = np.zeros(dimensions, np.float64)
+    for begin in range(0, len(codes), BLOCK):
+        own = codes[begin : begin + BLOCK]
+        letters, place = np.unique(np.concatenate((own >> 42, own >> 21 & 0x1FFFFF, own & 0x1FFFFF)), return_inverse=True)
+        vectors = letter_vectors(letters, dimensions)
+        first, second, third = place.reshape(3, -1)
+        bound = np.roll(vectors, 2, axis=1)[first]
+        bound *= np.roll(vectors, 1, axis=1)[second]
+        bound *= vectors[third]
+        total += counts[begin : begin + BLOCK].astype(np.float32) @ bound
+    return total
 
 
 def letter_triples(column: pa.Array):
@@ -53,42 +66,41 @@ def letter_triples(column: pa.Array):
     data, offsets = text_bytes(column)
     for first, last in slices(offsets):
         part = data[offsets[first] : offsets[last]]
-        symbols = _symbol_table()[np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        symbols = _small_letters()[np.frombuffer(part.tobytes().decode().encode("utf-32-le"), np.uint32)]
         characters = np.concatenate(([0], np.cumsum((part & 0xC0) != 0x80)))
         for begin, end in zip(*(characters[offsets[i : j] - offsets[first]] for i, j in ((first, last), (first + 1, last + 1))), strict=True):
-            own = np.concatenate((np.zeros(1, np.uint8), symbols[begin:end], np.zeros(1, np.uint8)))
+            own = np.concatenate(([0], symbols[begin:end], [0]))
             own = own[1 - int(own[1] > 0) :] if len(own) > 1 else own
             keep = np.ones(len(own), bool)
             keep[1:] = (own[1:] > 0) | (own[:-1] > 0)  # one gap between words
-            own = own[keep].astype(np.int64)
-            yield own[:-2] << 10 | own[1:-1] << 5 | own[2:], bool(own.any())
+            own = own[keep]
+            yield own[:-2] << 42 | own[1:-1] << 21 | own[2:], bool(own.any())
 
 
 def train_prototypes(labelled: DataFrame, dimensions: int = DIMENSIONS) -> tuple[list[str], np.ndarray]:
     """(languages, unit prototypes) from columns text and lang. Rows without lang are left out.
 
-    Tasks count letter triples by language, so what reaches the driver is bounded by the number
-    of languages. Prototypes are sums, which makes counting first the same as adding profiles.
+    Tasks add up profiles by language, so what reaches the driver is one vector for each language.
     """
 
-    def count(batches):
+    def add(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, (codes, _) in zip(batch.column("lang").to_pylist(), letter_triples(batch.column("text")), strict=True):
-                if lang not in totals:
-                    totals[lang] = np.zeros(_SYMBOLS**3, np.int64)
-                totals[lang] += np.bincount(codes, minlength=_SYMBOLS**3)
+            for lang, (triples, _) in zip(batch.column("lang").to_pylist(), letter_triples(batch.column("text")), strict=True):
+                totals[lang] = totals.get(lang, 0) + profile(triples, dimensions)
         for lang, total in totals.items():
-            found = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(total[found])], ["lang", "code", "n"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * dimensions, pa.string()), pa.array(np.arange(dimensions)), pa.array(total.astype(np.int64))], ["lang", "dimension", "value"]
+            )
 
-    counted = labelled.select("lang", "text").filter("lang is not null").mapInArrow(count, "lang string, code long, n long")
-    rows = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas()
+    added = labelled.select("lang", "text").filter("lang is not null").mapInArrow(add, "lang string, dimension long, value long")
+    rows = added.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).toPandas()
     languages = sorted(rows["lang"].unique())
     prototypes = np.zeros((len(languages), dimensions), np.float32)
     for i, lang in enumerate(languages):
         own = rows[rows["lang"] == lang]
-        total = own["n"].to_numpy(np.float64) @ triple_vectors(dimensions)[own["code"].to_numpy()].astype(np.float64)
+        total = np.zeros(dimensions)
+        total[own["dimension"].to_numpy()] = own["value"]
         prototypes[i] = total / max(np.linalg.norm(total), 1e-9)
     return languages, prototypes
 
@@ -103,16 +115,13 @@ def predict_languages(docs: DataFrame, languages: list[str], prototypes: np.ndar
     schema = docs.select(*[f"`{c}`" for c in kept]).schema.add("lang_pred", "string").add("score", "double")
 
     def predict(batches):
-        vectors = triple_vectors(prototypes.shape[1])
         for batch in batches:
             names, scores = [], []
-            for codes, has_letter in letter_triples(batch.column(text_col)):
+            for triples, has_letter in letter_triples(batch.column(text_col)):
                 name, score = UNKNOWN, 0.0
                 if has_letter and languages:
-                    counts = np.bincount(codes, minlength=_SYMBOLS**3)
-                    found = np.flatnonzero(counts)
-                    profile = counts[found].astype(np.float32) @ vectors[found]
-                    cosines = prototypes @ profile / max(float(np.linalg.norm(profile)), 1e-9)
+                    own = profile(triples, prototypes.shape[1])
+                    cosines = prototypes @ own / max(float(np.linalg.norm(own)), 1e-9)
                     best = int(cosines.argmax())
                     name, score = languages[best], min(max(float(cosines[best]), 0.0), 1.0)
                 names.append(name)

@@ -49,6 +49,15 @@ def test_languages(spark):
     assert all(0 <= r["score"] <= 1 for r in found.values())
 
 
+def test_languages_of_other_scripts(spark):
+    # Invented languages: two of Greek letters and two of Cyrillic ones, with different syllables.
+    parts = {"g1": ["κα", "λο", "μι"], "g2": ["ρε", "συ", "τω"], "c1": ["жа", "бо", "ки"], "c2": ["ле", "шу", "ны"]}
+    text = lambda lang: " ".join("".join(DRAW.choice(parts[lang]) for _ in range(3)) for _ in range(12))
+    table = lambda: spark.createDataFrame([(text(lang), lang) for lang in parts for _ in range(20)], "text string, lang string")
+    found = languages.predict_languages(table(), *languages.train_prototypes(table())).collect()
+    assert len(found) == 80 and all(r["lang_pred"] == r["lang"] for r in found)
+
+
 def test_benchmark_questions(spark):
     ask = "If {0} has {1} apples and {0} buys {2} {3} more of pears from the shop then how many fruits are there"
     bench = spark.createDataFrame([(7, ask.format("Tom", 5, 3, "kg")), (8, None), (9, "short")], "item_id long, text string")
