@@ -45,10 +45,23 @@ def letter_vectors(letters: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndar
     return np.unpackbits(bits.view(np.uint8), axis=1)[:, :dimensions].astype(np.float32) * 2 - 1
 
 
+@cache
+def _latin_triples(dimensions: int) -> np.ndarray:
+    """The bound vectors of all triples of gaps and a to z, which are too frequent to bind each time."""
+    vectors = letter_vectors(np.concatenate(([0], np.arange(97, 123))), dimensions)
+    pairs = np.roll(vectors, 2, axis=1)[:, None] * np.roll(vectors, 1, axis=1)[None]
+    return (pairs.reshape(-1, 1, dimensions) * vectors[None]).reshape(-1, dimensions)
+
+
 def profile(triples: np.ndarray, dimensions: int = DIMENSIONS) -> np.ndarray:
     """The sum of the bound vectors of letter triples; whole numbers, so the order doesn't matter."""
     codes, counts = np.unique(triples, return_counts=True)
-    total = np.zeros(dimensions, np.float64)
+    places = np.stack((codes >> 42, codes >> 21 & 0x1FFFFF, codes & 0x1FFFFF))
+    places = np.where(places > 0, places - 96, 0)
+    latin = (places <= 26).all(axis=0)
+    table = _latin_triples(dimensions)[np.array([729, 27, 1]) @ places[:, latin]]
+    total = (counts[latin].astype(np.float32) @ table).astype(np.float64)
+    codes, counts = codes[~latin], counts[~latin]
     for begin in range(0, len(codes), BLOCK):
         own = codes[begin : begin + BLOCK]
         letters, place = np.unique(np.concatenate((own >> 42, own >> 21 & 0x1FFFFF, own & 0x1FFFFF)), return_inverse=True)
