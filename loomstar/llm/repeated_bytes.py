@@ -1,14 +1,17 @@
 """Long byte strings that occur more than once in a corpus, found with a run-length index.
 
 A string of 400 bytes has an anchor: of all 128-byte strings in it, the one with the smallest
-hash. Equal strings have equal anchors, so only stretches of text around anchors that occur twice
-have to be compared, and only with others at the same anchor. Equal stretches count as one.
-Tasks index the distinct ones: they build the Burrows-Wheeler transform and sample how far each
-suffix matches its neighbour only at the ends of the transform's runs. Elsewhere the length
+hash. The strings of a text are taken in pieces: neighbours with one anchor, at about the same
+distance from it. Equal strings stand in pieces that share a core, the bytes that all strings of
+such a piece have in common. So first only hashes of cores and pieces are shuffled. A piece that
+occurs twice is repeated as a whole. Text is fetched only for pieces whose core stands in
+different ones, each of them once, which are those next to a difference between copies.
+
+Tasks index the pieces of many cores: they build the Burrows-Wheeler transform and sample how far
+each suffix matches its neighbour only at the ends of the transform's runs. Elsewhere the length
 follows from the sample before, one less for each byte, which gives the matching statistics of
-all positions in one stream. Anchors with very many different stretches don't fit in one index.
-Those stretches are cut into short pieces, and only pieces that agree in all but their ends are
-compared. If even such pieces are too many, their strings are counted by hash over all tasks.
+all positions in one stream. A core with more pieces than fit an index is split by longer cores:
+its pieces are cut finer and searched in the same way, down to pieces of a single string.
 """
 
 from __future__ import annotations
@@ -27,33 +30,33 @@ from loomstar.sources.tables import read_table
 #: Bytes that must repeat, and bytes in an anchor.
 LENGTH, ANCHOR = 400, 128
 
-#: Different stretches at one anchor that go into one index, and bytes of text in an index.
-INDEXED_STRETCHES, INDEX_BYTES = 2_000, 1 << 20
+#: Distances from the anchor that one piece spans, at first and after each split of a core.
+PIECES = (128, 16, 1)
 
-#: Strings in a piece of a stretch whose anchor has more than that.
-PIECE_STRINGS = 16
+#: Different pieces of one core that go into one index, and bytes of text in an index.
+INDEXED_PIECES, INDEX_BYTES = 2_000, 1 << 20
 
 #: Bits of the filter of repeated anchors that every task gets (32 MB at most, whatever the corpus).
 FILTER_BITS = 28
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text, first, last, key): the strings that start at first ... last have the anchor with hash key."""
+    """(text, first, last, place, key): the strings that start at first ... last have the anchor at place, with hash key."""
     span = LENGTH - ANCHOR + 1
     if len(data) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     starts = np.arange(len(data) - ANCHOR + 1)
     hashes = range_hashes(prefix_hashes(data), starts, starts + ANCHOR)
     place = leftmost_smallest(hashes, span)
     text = np.searchsorted(offsets, starts[: len(place)], "right") - 1
     inside = np.flatnonzero(offsets[text + 1] - starts[: len(place)] >= LENGTH)
     if not len(inside):
-        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, np.uint64),)
     new = np.ones(len(inside), bool)
     new[1:] = (place[inside[1:]] != place[inside[:-1]]) | (text[inside[1:]] != text[inside[:-1]])
     head = np.flatnonzero(new)
     first, last = inside[head], inside[np.concatenate((head[1:], [len(inside)])) - 1]
-    return text[first], first, last, hashes[place[first]]
+    return text[first], first, last, place[first], hashes[place[first]]
 
 
 def _anchor_slices(column: pa.Array):
@@ -63,9 +66,18 @@ def _anchor_slices(column: pa.Array):
         yield low, part, offsets[low:high] - offsets[low], *_anchors(part, offsets[low : high + 1] - offsets[low])
 
 
-def _binaries(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data[ragged(starts, lengths)])])
+def _pieces(data: np.ndarray, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """(row, low, high, core, piece): the strings that start at first ... last, cut by their distance from the anchor.
+
+    Pieces at either end may hold fewer strings, so the core is placed by the anchor.
+    """
+    nearest, farthest = (anchor - last) // size, (anchor - first) // size
+    row = np.repeat(np.arange(len(first)), farthest - nearest + 1)
+    begin = anchor[row] - ragged(nearest, farthest - nearest + 1) * size
+    low, high = np.maximum(first[row], begin - size + 1), np.minimum(last[row], begin)
+    sums = prefix_hashes(data)
+    core, piece = range_hashes(sums, begin, begin - size + 1 + LENGTH), range_hashes(sums, low, high + LENGTH)
+    return row, low, high, core.view(np.int64), piece.view(np.int64)
 
 
 def sort_suffixes(data: np.ndarray) -> np.ndarray:
@@ -139,96 +151,84 @@ def matching_suffixes(data: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _index_stretches(batches):
-    """Runs of strings, from start low to high of a stretch, that also stand in another one with its key."""
+PLACE = "doc_id long, text_hash long, low int, high int"
+PIECE = f"{PLACE}, anchor int, core long, piece long"
+
+
+def _place_columns(rows: list[pa.Array], *numbers: np.ndarray) -> list[pa.Array]:
+    return [*rows, *(pa.array(n.astype(np.int32)) for n in numbers)]
 
-    def search(block: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-        data = np.frombuffer(b"\xff".join(text for _, _, text in block) + b"\xff", np.uint8)  # no byte of UTF-8
-        size = np.array([len(text) for _, _, text in block])
+
+def _fetch(batches):
+    """The bytes of the pieces wanted of each text."""
+    for batch in batches:
+        data, offsets = text_bytes(batch.column("text"))
+        wanted = batch.column("wanted")
+        owner = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy(zero_copy_only=False))
+        fields = wanted.flatten()
+        low, high = (fields.field(c).to_numpy().astype(np.int64) for c in ("low", "high"))
+        for start in range(0, len(owner), 10_000):
+            part = slice(start, start + 10_000)
+            lengths = high[part] - low[part] + LENGTH
+            ends = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
+            text = data[ragged(offsets[owner[part]] + low[part], lengths)]
+            rows = batch.select(["doc_id", "text_hash"]).take(pa.array(owner[part]))
+            own = fields.slice(start, len(lengths))
+            names = ["low", "high", "anchor", "core", "variety"]
+            content = pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(text)])
+            yield pa.RecordBatch.from_arrays([*rows.columns, *(own.field(c) for c in names), content], ["doc_id", "text_hash", *names, "content"])
+
+
+def _index(batches):
+    """Runs of strings, from start low to high of a text, that also stand in another piece."""
+
+    def search(block: list[tuple]) -> pa.RecordBatch:
+        data = np.frombuffer(b"\xff".join(row[-1] for row in block) + b"\xff", np.uint8)  # no byte of UTF-8
+        size = np.array([len(row[-1]) for row in block])
         begin = np.cumsum(size + 1) - size - 1
         repeated = matching_suffixes(data) >= LENGTH
-        stretch, offset = np.repeat(np.arange(len(size)), size - LENGTH + 1), ragged(np.zeros(len(size), np.int64), size - LENGTH + 1)
-        good = np.concatenate(([False], repeated[begin[stretch] + offset], [False]))
-        edge = np.concatenate(([True], stretch[1:] != stretch[:-1], [True]))
+        piece, offset = np.repeat(np.arange(len(size)), size - LENGTH + 1), ragged(np.zeros(len(size), np.int64), size - LENGTH + 1)
+        good = np.concatenate(([False], repeated[begin[piece] + offset], [False]))
+        edge = np.concatenate(([True], piece[1:] != piece[:-1], [True]))
         low = np.flatnonzero(good[1:-1] & (~good[:-2] | edge[:-1]))
         high = np.flatnonzero(good[1:-1] & (~good[2:] | edge[1:]))
-        keys, contents = (np.array([row[i] for row in block], np.int64)[stretch[low]] for i in (0, 1))
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (keys, contents, offset[low], offset[high])], ["key", "content", "low", "high"])
+        rows = [pa.array([row[i] for row in block], pa.int64()).take(pa.array(piece[low])) for i in (1, 2)]
+        start = np.array([row[3] for row in block])[piece[low]]
+        return pa.RecordBatch.from_arrays(_place_columns(rows, start + offset[low], start + offset[high]), ["doc_id", "text_hash", "low", "high"])
 
     block, held = [], 0
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "stretch")), strict=True):
+        for row in zip(*(batch.column(c).to_pylist() for c in ("core", "doc_id", "text_hash", "low", "content")), strict=True):
             if held >= INDEX_BYTES and row[0] != block[-1][0]:
                 yield search(block)
                 block, held = [], 0
             block.append(row)
-            held += len(row[2])
+            held += len(row[-1])
     if block:
         yield search(block)
 
 
-def _pieces(batches):
-    """Stretches cut at fixed distances from their anchor. The new key is what all strings of a piece share."""
-    for batch in batches:
-        for key, content, stretch in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "stretch")), strict=True):
-            data = np.frombuffer(stretch, np.uint8)
-            sums, places = prefix_hashes(data), np.arange(len(data) - ANCHOR + 1)
-            anchor = int(np.argmax(range_hashes(sums, places, places + ANCHOR).view(np.int64) == key))
-            part = (anchor - np.arange(len(data) - LENGTH + 1)) // PIECE_STRINGS
-            low = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-            high = np.concatenate((low[1:], [len(part)])) - 1
-            # Pieces at the ends of a stretch hold fewer strings, so the shared part is placed by the anchor.
-            core_end = anchor - (part[low] + 1) * PIECE_STRINGS + 1 + LENGTH
-            core = range_hashes(sums, anchor - part[low] * PIECE_STRINGS, core_end)
-            piece = range_hashes(sums, low, high + LENGTH)
-            n = len(low)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key] * n), pa.array([content] * n), pa.array(low), pa.array(core.view(np.int64)), pa.array(piece.view(np.int64)), _binaries(data, low, high - low + LENGTH)],
-                ["key", "content", "offset", "core", "piece", "stretch"],
-            )
-
-
-def _string_hashes(batches):
-    for batch in batches:
-        for key, content, stretch in zip(*(batch.column(c).to_pylist() for c in ("key", "content", "stretch")), strict=True):
-            sums, starts = prefix_hashes(np.frombuffer(stretch, np.uint8)), np.arange(len(stretch) - LENGTH + 1)
-            hashes = range_hashes(sums, starts, starts + LENGTH).view(np.int64)
-            n = len(starts)
-            yield pa.RecordBatch.from_arrays([pa.array([key] * n), pa.array([content] * n), pa.array(starts), pa.array(hashes)], ["key", "content", "low", "string"])
+def _finer(size: int):
+    """Cuts pieces with their text into smaller ones."""
 
+    def cut(batches):
+        for batch in batches:
+            data, offsets = text_bytes(batch.column("content"))
+            start, anchor = (batch.column(c).to_numpy().astype(np.int64) for c in ("low", "anchor"))
+            for a, b in slices(offsets):
+                begin = offsets[a:b] - offsets[a]
+                shift = start[a:b] - begin
+                last = offsets[a + 1 : b + 1] - offsets[a] - LENGTH
+                row, low, high, core, piece = _pieces(data[offsets[a] : offsets[b]], begin, last, anchor[a:b] - shift, size)
+                rows = batch.select(["doc_id", "text_hash"]).take(pa.array(row + a)).columns
+                columns = _place_columns(rows, low + shift[row], high + shift[row], anchor[a:b][row])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(core), pa.array(piece)], ["doc_id", "text_hash", "low", "high", "anchor", "core", "piece"])
 
-def repeated_runs(distinct: DataFrame, whole: bool = True) -> DataFrame:
-    """(key, content, low, high): strings of a stretch that stand in another place too, as runs of starts.
-
-    distinct has each stretch once, with its number of copies. Strings are only compared between
-    stretches with one key. whole: the stretches weren't cut into pieces yet.
-    """
-    variety = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("variety")).filter("variety > 1")
-    mixed = distinct.join(variety, "key").select("key", "content", "stretch", "variety")
-    indexed = mixed.filter(F.col("variety") <= INDEXED_STRETCHES).drop("variety").repartition("key").sortWithinPartitions("key")
-    found = indexed.mapInArrow(_index_stretches, "key long, content long, low long, high long")
-    large = mixed.filter(F.col("variety") > INDEXED_STRETCHES).drop("variety")
-    if whole:
-        pieces = large.mapInArrow(_pieces, "key long, content long, offset long, core long, piece long, stretch binary")
-        equal = pieces.groupBy(F.col("core").alias("key"), F.col("piece").alias("content"))
-        runs = repeated_runs(equal.agg(F.count(F.lit(1)).alias("copies"), F.first("stretch").alias("stretch")), whole=False)
-        runs = runs.select(F.col("key").alias("core"), F.col("content").alias("piece"), "low", "high")
-        rest = pieces.drop("stretch").join(runs, ["core", "piece"]).selectExpr("key", "content", "low + offset low", "high + offset high")
-    else:
-        strings = large.mapInArrow(_string_hashes, "key long, content long, low long, string long")
-        common = strings.groupBy("string").count().filter("count > 1").select("string")
-        rest = strings.join(common, "string").select("key", "content", "low", F.col("low").alias("high"))
-    partly = found.unionByName(rest).join(distinct.filter("copies = 1").select("key", "content"), ["key", "content"], "left_semi")
-    copied = distinct.filter("copies > 1").select("key", "content", F.lit(0).cast("long").alias("low"), (F.octet_length("stretch") - LENGTH).cast("long").alias("high"))
-    return partly.unionByName(copied)
-
+    return cut
 
-def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, text_hash, runs): where strings of LENGTH bytes start that also start elsewhere.
 
-    docs has doc_id, text and text_hash; folder takes intermediate tables.
-    """
-    spark = docs.sparkSession
+def _anchored_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of all texts whose anchor may occur twice."""
 
     def keys(batches):
         for batch in batches:
@@ -240,34 +240,59 @@ def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
     slots = docs.select("text").mapInArrow(keys, "key long").groupBy("key").count().filter("count > 1").select(place.alias("slot"))
     bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))"))
     packed = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(bits.alias("bits")).toPandas()
-    shared = spark.sparkContext.broadcast((packed["word"].to_numpy(np.int64), packed["bits"].to_numpy(np.int64)))
+    shared = docs.sparkSession.sparkContext.broadcast((packed["word"].to_numpy(np.int64), packed["bits"].to_numpy(np.int64)))
 
-    def stretches(batches, with_text=True):
+    def pieces(batches):
         words, bits = shared.value
         table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
         table[words] = bits.view(np.uint64)
         for batch in batches:
-            for low, data, begins, text, first, last, key in _anchor_slices(batch.column("text")):
+            for start, data, begins, text, first, last, anchor, key in _anchor_slices(batch.column("text")):
                 slot = key >> np.uint64(64 - FILTER_BITS)
                 hit = np.flatnonzero(table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-                text, first, last, key = text[hit], first[hit], last[hit], key[hit]
-                content = range_hashes(prefix_hashes(data), first, last + LENGTH)
-                rows = batch.select(["doc_id", "text_hash"]).take(pa.array(text + low))
-                columns = [*rows.columns, pa.array(first - begins[text]), pa.array(key.view(np.int64)), pa.array(content.view(np.int64))]
-                if with_text:
-                    columns.append(_binaries(data, first, last - first + LENGTH))
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "first", "key", "content", "stretch"][: len(columns)])
-
-    docs, schema = docs.select("doc_id", "text_hash", "text"), "doc_id long, text_hash long, first long, key long, content long"
-    found = docs.mapInArrow(stretches, f"{schema}, stretch binary")
-    found.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"), F.first("stretch").alias("stretch")).write.parquet(f"{folder}/stretches")
-    distinct = spark.read.parquet(f"{folder}/stretches")
-    repeated_runs(distinct).groupBy("key", "content").agg(F.collect_list(F.struct("low", "high")).alias("runs")).write.parquet(f"{folder}/repeats")
-    repeats = spark.read.parquet(f"{folder}/repeats")
-    # Finding the places again costs less than keeping the stretches of all texts on disk.
-    placed = docs.mapInArrow(lambda batches: stretches(batches, with_text=False), schema).join(repeats, ["key", "content"])
-    moved = F.expr("transform(runs, r -> struct(r.low + first as low, r.high + first as high))")
-    return placed.groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list(moved)).alias("runs"))
+                row, low, high, core, piece = _pieces(data, first[hit], last[hit], anchor[hit], PIECES[0])
+                text, anchor = text[hit][row], anchor[hit][row]
+                rows = batch.select(["doc_id", "text_hash"]).take(pa.array(text + start)).columns
+                columns = _place_columns(rows, low - begins[text], high - begins[text], anchor - begins[text])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(core), pa.array(piece)], ["doc_id", "text_hash", "low", "high", "anchor", "core", "piece"])
+
+    return docs.select("doc_id", "text_hash", "text").mapInArrow(pieces, PIECE)
+
+
+def repeated_strings(docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, text_hash, runs): where strings of LENGTH bytes start that also start elsewhere.
+
+    docs has doc_id, text and text_hash; folder takes intermediate tables.
+    """
+    spark = docs.sparkSession
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    place, own = ["doc_id", "text_hash", "low", "high"], ["core", "piece"]
+    pieces, found = _anchored_pieces(docs), []
+    for turn, size in enumerate(PIECES):
+        one = F.min(F.struct(*place, "anchor")).alias("one")
+        distinct = written(pieces.groupBy(*own).agg(F.count(F.lit(1)).alias("copies"), one), f"pieces-{turn}")
+        found.append(pieces.join(distinct.filter("copies > 1").select(*own), own, "left_semi").select(*place))
+        if size == 1:
+            break  # a piece is its core
+        variety = distinct.groupBy("core").agg(F.count(F.lit(1)).alias("variety")).filter("variety > 1")
+        wanted = distinct.join(variety, "core").select("one.*", "core", "variety")
+        wanted = wanted.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list(F.struct("low", "high", "anchor", "core", "variety")).alias("wanted"))
+        texts = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select("doc_id", "text_hash", "text", "wanted")
+        mixed = written(texts.mapInArrow(_fetch, f"{PLACE}, anchor int, core long, variety long, content binary"), f"mixed-{turn}")
+        indexed = mixed.filter(F.col("variety") <= INDEXED_PIECES).select("core", *place[:3], "content")
+        found.append(indexed.repartition("core").sortWithinPartitions("core").mapInArrow(_index, PLACE))
+        large = mixed.filter(F.col("variety") > INDEXED_PIECES)
+        if large.isEmpty():
+            break
+        pieces = large.mapInArrow(_finer(PIECES[turn + 1]), PIECE)
+    runs = found[0]
+    for more in found[1:]:
+        runs = runs.unionByName(more)
+    return runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -312,5 +337,9 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the strings of 400 bytes that occur more than once."""
-    return remove_repeated_bytes(read_table(spark, base_dir, "documents")).drop("kept")
+    """Every document without the strings of 400 bytes that occur more than once.
+
+    kept_text is what stays; bytes of characters that were cut in two show as replacement characters.
+    """
+    kept = remove_repeated_bytes(read_table(spark, base_dir, "documents"))
+    return kept.withColumn("kept_text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")

@@ -102,8 +102,8 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch):
         kept = bytes(c for k, c in enumerate(b) if k not in gone)
         expected.append((i, len(b), len(gone), sum(k - 1 not in gone for k in gone), hashlib.sha256(kept).hexdigest(), kept))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    for limit in (repeated_bytes.INDEXED_STRETCHES, 1):  # with 1, stretches are cut and strings counted by hash
-        monkeypatch.setattr(repeated_bytes, "INDEXED_STRETCHES", limit)
+    for limit in (repeated_bytes.INDEXED_PIECES, 1):  # with 1, all pieces are cut down to single strings
+        monkeypatch.setattr(repeated_bytes, "INDEXED_PIECES", limit)
         assert sorted((*r[:5], bytes(r[5])) for r in repeated_bytes.remove_repeated_bytes(docs).collect()) == expected
 
 
