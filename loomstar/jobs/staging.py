@@ -6,7 +6,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loomstar.operators import canonical, facts, members, misspellings
+from loomstar.operators import canonical, completion, facts, members, misspellings
+from loomstar.plans.warehouse import WarehouseStore
+from loomstar.session import cut_lineage, scratch_path
 from loomstar.sources.tables import read_table
 
 
@@ -97,3 +99,18 @@ def load_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
 def suspect_new_factories(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
     """Staged factory names that are probably misspellings of stored ones and would become new members."""
     return misspellings.suspect_new_factories(_t(spark, base_dir, "staging_imap"), _t(spark, base_dir, "dim_factory"), max_distance)
+
+
+def fill_missing_keys(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Complete staged rows that lack a key of a fact, where only one known grain fits the keys they have.
+
+    Writes the completed rows back to the staging table of the store in out_dir; returns every row that
+    lacked a key, with what became of it.
+    """
+    store = WarehouseStore.over_folder(spark, out_dir or scratch_path(spark, "completed"), base_dir)
+    version = store.begin()
+    tables = version.tables()
+    rows = cut_lineage(completion.rows_with_missing_keys(tables["staging_imap"], tables))
+    version.put("staging_imap", completion.completed_staging(tables["staging_imap"], rows))
+    version.commit()
+    return completion.filled_keys(rows)

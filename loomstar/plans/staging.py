@@ -52,7 +52,11 @@ def stage_reports(
     Staged rows get ids above the highest one that waits already, in order of source and row. Their
     files also tell source_id and row_no. With numbers_only, too long texts are no reason to quarantine.
     """
-    rows = examined_rows(report_rows, numbers_only)
+    return stage_examined(version, examined_rows(report_rows, numbers_only), sources)
+
+
+def stage_examined(version: PendingVersion, rows: DataFrame, sources: DataFrame | None = None) -> dict[str, DataFrame]:
+    """stage_reports for rows that examined_rows gave."""
     start = max_id(version.tables()["staging_imap"], "staging_id")
     keyed = assign_ordinals(rows.filter("NOT quarantined"), "staging_id", ["source_id", "row_no"], start)
     return {
