@@ -73,8 +73,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
     """Running polynomial sums; range_hashes turns two of them into the hash of a byte range."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * powers(_BASE, len(data)), out=sums[1:])
+    return running_sums(values[data])
+
+
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """prefix_hashes for a sequence of 64-bit hashes in place of bytes."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
     return sums
 
 
