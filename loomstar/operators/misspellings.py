@@ -9,6 +9,10 @@ k + 1 pieces instead, as k edits leave at least one piece whole.
 
 from __future__ import annotations
 
+from functools import lru_cache
+from itertools import combinations
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +23,37 @@ from loomstar.operators.canonical import DEFAULT_RULES
 LONG_NAME = 100
 
 
+_BASE = 0xD1342543DE82EF95
+
+
+@lru_cache(maxsize=4 * LONG_NAME)
+def _deletions(length: int, count: int) -> np.ndarray:
+    """Every choice of count places in a name, between the places before its start and after its end."""
+    return np.array([(-1, *places, length) for places in combinations(range(length), count)], np.int64)
+
+
+def _shortened_hashes(name: str, edits: int) -> np.ndarray:
+    """Hashes of name and of all that is left after up to edits deletions.
+
+    A hash is the sum of each letter's number times a power of _BASE that tells its place, so what
+    follows a deletion only has to be divided by _BASE once more.
+    """
+    letters = np.frombuffer(name.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+    letters = letters * np.uint64(0x9E3779B97F4A7C15)
+    letters ^= letters >> np.uint64(29)
+    places = np.cumprod(np.full(len(letters), _BASE, np.uint64), dtype=np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters * places, dtype=np.uint64)))
+    found = []
+    for count in range(min(edits, len(letters)) + 1):
+        bounds = _deletions(len(letters), count)
+        parts = sums[bounds[:, 1:]] - sums[bounds[:, :-1] + 1]
+        found.append((parts * np.array([pow(_BASE, -i, 2**64) for i in range(count + 1)], np.uint64)).sum(axis=1, dtype=np.uint64))
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
 def _shortened(name: Column, edits: int) -> Column:
-    """Hashes of name and of all that is left after up to edits deletions."""
-    left = every = F.array(name)
-    for _ in range(edits):
-        without = lambda s: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))), lambda i: F.concat(F.substring(s, F.lit(1), i - 1), F.substring(s, i + 1, F.length(s)))
-        )
-        left = F.array_distinct(F.flatten(F.transform(left, without)))
-        every = F.concat(every, left)
-    return F.transform(F.array_distinct(every), lambda s: F.xxhash64(s))
+    hashes = F.pandas_udf(lambda names: names.map(lambda n: _shortened_hashes(n, edits), na_action="ignore"), "array<bigint>")
+    return hashes(name)
 
 
 def _pieces(name: Column, edits: int, shifted: bool) -> Column:
@@ -49,18 +74,22 @@ def _pieces(name: Column, edits: int, shifted: bool) -> Column:
 
 
 def _keyed(names: DataFrame, side: str, edits: int, shifted: bool) -> DataFrame:
-    name, length, none = F.col("name"), F.length("name"), F.array().cast("array<bigint>")
+    """The keys of each name, which its hash stands for, as a name has hundreds of them."""
+    name, length = F.col("name"), F.length("name")
     # Names about as long as the limit are listed both ways, so that a pair across it meets.
-    short = F.when(length <= LONG_NAME + edits, _shortened(name, edits)).otherwise(none)
-    long = F.when(length > LONG_NAME, _pieces(name, edits, shifted)).otherwise(none)
-    return names.select(F.col("name").alias(side), F.explode(F.concat(short, long)).alias("key"))
+    short = names.filter(length <= LONG_NAME + edits).select(F.xxhash64(name).alias(side), F.explode(_shortened(name, edits)).alias("key"))
+    long = names.filter(length > LONG_NAME).select(F.xxhash64(name).alias(side), F.explode(_pieces(name, edits, shifted)).alias("key"))
+    return short.unionByName(long)
 
 
 def close_names(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
     """left, right and distance of every pair of names within edits insertions, deletions or replacements
     of single code points. Both inputs have distinct names in column name."""
-    met = _keyed(left, "left", edits, True).join(_keyed(right, "right", edits, False), "key").select("left", "right").distinct()
-    return met.withColumn("distance", F.levenshtein("left", "right")).filter(F.col("distance") <= edits)
+    # Size estimates don't count the keys of a name, so they must not lead to a broadcast of all keys.
+    met = _keyed(left, "_left", edits, True).join(_keyed(right, "_right", edits, False).hint("merge"), "key").select("_left", "_right").distinct()
+    named = lambda names, side: names.select(F.xxhash64("name").alias(f"_{side}"), F.col("name").alias(side))
+    pairs = met.join(named(left, "left"), "_left").join(named(right, "right"), "_right").select("left", "right")
+    return pairs.withColumn("distance", F.levenshtein("left", "right")).filter(F.col("distance") <= edits)
 
 
 def suspect_new_factories(staging: DataFrame, dim_factory: DataFrame, max_distance: int = 2) -> DataFrame:

@@ -35,6 +35,13 @@ def test_equals_comparing_all_pairs(spark):
         assert any(len(a) > LONG_NAME + edits for a, _, _ in expected)
 
 
+def test_the_keys_of_names_are_never_broadcast(spark, tmp_path):
+    spark.createDataFrame([("ACME LTD",), ("ACNE LTD",)], "name string").write.parquet(str(tmp_path / "names"))
+    names = spark.read.parquet(str(tmp_path / "names"))
+    plan = close_names(names, names, 2)._jdf.queryExecution().executedPlan().toString()
+    assert any("SortMergeJoin [key" in line for line in plan.splitlines())
+
+
 def test_suspects_are_new_names_only(spark):
     staged = spark.createDataFrame([(n,) for n in ["Acme Ltd", "acme  ltd ", "ACNE LTD", "acne ltd", "Bolt", " ", None]], "factory_name string")
     stored = spark.createDataFrame([(7, "ACME LTD"), (3, "acme ltd "), (4, "Bolts"), (5, "BOLT"), (6, "")], "factory_id long, factory_name string")
