@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomstar.operators.canonical import DEFAULT_RULES, DIM_LOCATION_FIELDS, FACT_KEY_FIELDS
+from loomstar.session import cut_lineage
 
 
 def _canonical_keys(names: list[str]) -> Column:
@@ -24,6 +25,11 @@ def _complete(keys: Column | str) -> Column:
     return ~F.array_contains(keys, "")
 
 
+def _hashes(texts: str, name: str) -> dict[str, Column]:
+    """Two hashes of an array of texts, 96 bits together, as columns called after name."""
+    return {f"_{name}_long": F.xxhash64(texts), f"_{name}_int": F.hash(texts)}
+
+
 def known_grains(staging: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Each combination of eight present keys in staging or behind stored facts, once, as an array."""
     facts = tables["fact_labor_metrics"].select("location_id", "factory_id", "product_id").distinct()
@@ -43,10 +49,16 @@ def rows_with_missing_keys(staging: DataFrame, tables: dict[str, DataFrame]) ->
     if not patterns:
         return incomplete.withColumn("matches", F.lit(0).cast("long")).withColumn("grain", F.col("keys"))
     pattern = F.explode(F.array(*[F.array(*map(F.lit, p)) for p in patterns])).alias("pattern")
-    listed = known_grains(staging, tables).select("grain", pattern)
+    # A grain is listed many times, so hashes stand for its texts until its row is found.
+    grains = cut_lineage(known_grains(staging, tables).withColumns(_hashes("grain", "grain")))
     shown = F.zip_with("grain", "pattern", lambda key, there: F.when(there, key).otherwise(""))
-    found = listed.groupBy(shown.alias("keys")).agg(F.count(F.lit(1)).alias("matches"), F.min("grain").alias("grain"))
-    return incomplete.join(found, "keys", "left").withColumn("matches", F.coalesce("matches", F.lit(0).cast("long")))
+    listed = grains.select("*", pattern).withColumn("shown", shown).withColumns(_hashes("shown", "keys"))
+    one = [F.min(c).alias(c) for c in _hashes("grain", "grain")]
+    found = listed.groupBy(*_hashes("shown", "keys")).agg(F.count(F.lit(1)).alias("matches"), *one)
+    rows = incomplete.withColumns(_hashes("keys", "keys")).join(found, [*_hashes("keys", "keys")], "left")
+    # Where several grains match, the least hashes may belong to different ones, and no grain is needed.
+    rows = rows.join(grains, [*_hashes("grain", "grain")], "left").withColumn("matches", F.coalesce("matches", F.lit(0).cast("long")))
+    return rows.select("keys", *staging.columns, "matches", F.when(F.col("matches") == 1, F.col("grain")).alias("grain"))
 
 
 def filled_keys(rows: DataFrame) -> DataFrame:

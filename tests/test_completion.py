@@ -1,6 +1,7 @@
 """Missing keys of staged rows, and monthly series. All names and figures are made up."""
 
 from loomstar.jobs.staging import fill_missing_keys
+from loomstar.operators.completion import rows_with_missing_keys
 from loomstar.plans.warehouse import WarehouseStore
 from tests.builders import L1, L2, empty_star, staging_rows
 
@@ -24,3 +25,10 @@ def test_completed_rows_are_written_back(spark, tmp_path):
     before, after = ({r["staging_id"]: r.asDict() for r in t.collect()} for t in (staged, now))
     put_in = {"product_type": "apparel", "city": "HANOI", "postal_code": "100000", "region": "ASIA"}
     assert after == before | {3: before[3] | put_in}
+
+
+def test_grains_are_counted_without_their_texts(spark):
+    star = empty_star(spark)
+    staged = staging_rows(spark, [(1, "Acme", None, "Apparel", L1, 10, None, None, None), (2, "Acme", None, None, L1, 20, None, None, None)])
+    plan = rows_with_missing_keys(staged, star)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
