@@ -90,3 +90,19 @@ def test_conform_matches_row_by_row_reading(spark, data_root, folder):
             assert g[col] == w[col], (key, col, g[col], w[col])
         for col in ("total_workers", "line_workers", "pct_female", "pct_migrant"):
             assert bool(g[f"_num_{col}"]["overflow"]) == w[f"{col}_overflow"], (key, col)
+
+
+def test_records_delivered_once_are_not_shuffled(spark, tmp_path):
+    row = lambda source, no, name: (source, no, [("Factory Name", name), ("Total Workers", "7")])
+    schema = "source_id string, row_no long, cells array<struct<header: string, value: string>>"
+
+    def conformed(name, rows):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / name))
+        return conform_rows(spark.read.parquet(str(tmp_path / name)), ["source_id", "row_no"])
+
+    once = [row("a", 1, "Acme"), row("a", 2, "Bolt"), row(None, 1, "Crux")]
+    found = conformed("once", once)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [("None", 1, "Crux", 7), ("a", 1, "Acme", 7), ("a", 2, "Bolt", 7)]
+    result = lambda df: sorted((str(r["source_id"]), r["row_no"], r["factory_name"], r["total_workers"]) for r in df.collect())
+    assert result(found) == result(conformed("twice", once + once[1:])) == expected
