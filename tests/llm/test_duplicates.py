@@ -125,3 +125,33 @@ def test_passage_that_the_first_and_last_document_lack(spark, tmp_path):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_passages.near_passages(docs, f"file://{tmp_path}/p").collect()
     assert sorted((r["doc_id"], r["other_id"]) for r in found) == [(1, 2), (2, 1)]
+
+
+def _alike(one, other):
+    """The words of one in runs of 50 that have a run of other with 41 of 46 shingles in common."""
+    own, theirs = ([tuple(w[i : i + 5]) for i in range(len(w) - 4)] for w in (one, other))
+    if len(set(own) & set(theirs)) < 41:
+        return set()
+    runs = [set(theirs[i : i + 46]) for i in range(len(theirs) - 45)]
+    begins = [i for i in range(len(own) - 45) if any(len(run.intersection(own[i : i + 46])) >= 41 for run in runs)]
+    return {k for i in begins for k in range(i, i + 50)}
+
+
+def test_passages_equal_brute_force(spark, tmp_path, monkeypatch):
+    # All copies resemble the first one somewhere, and some share a changed stretch only with each other.
+    base = _text(130)
+    changed = _edited(base, 40)
+    family = [_edited(base, DRAW.randint(0, 8)) for _ in range(25)]
+    mixed = [" ".join([*base.split()[:65], *_edited(changed, DRAW.randint(0, 1)).split()[65:]]) for _ in range(4)]
+    # One word more, one less, and two halves in the other order.
+    words = _text(50).split()
+    moved = [words, [*words[:22], "more", *words[22:]], [*words[:30], *words[31:], "end"], [*words[25:], *words[:25]]]
+    texts = [base, *family, *mixed, family[3], *(f"{_text(20)} {' '.join(w)} {_text(20)}" for w in moved), _text(300)]
+    split = [t.lower().split() for t in texts]
+    expected = {(i, k) for i, a in enumerate(split) for j, b in enumerate(split) if i != j for k in _alike(a, b)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for compared in (near_passages.FIRST_COMPARED, 1):  # with 1, rare shingles select the others
+        monkeypatch.setattr(near_passages, "FIRST_COMPARED", compared)
+        found = near_passages.near_passages(docs, f"file://{tmp_path}/{compared}").collect()
+        assert {(r["doc_id"], k) for r in found for k in range(r["first_word"], r["last_word"] + 1)} == expected
+        assert all(_alike(split[r["doc_id"]], split[r["other_id"]]) for r in found)
