@@ -5,8 +5,8 @@ smallest shingles under the node's hash functions, so that similar documents mos
 Small nodes are compared exhaustively; larger ones branch again. Documents that still share a
 large node after the last level are one family almost always: they are compared with its most
 central member, and those that this doesn't join with the rest with the closest of several central
-ones. What then still isn't joined is compared with the whole node, once for each pair, however many
-nodes it shares.
+ones. What then still isn't joined is compared with the whole family, each text with a block of others
+at once, so no pair is ever a row.
 
 What the trees give are candidates. A link counts only if the full shingle sets confirm it. For that,
 texts stream past the one that they are compared with, so each travels once for many comparisons.
@@ -47,8 +47,11 @@ SKETCH_BITS, MAX_SKETCH_BITS = 256, 50
 #: Texts that are compared with one other text in one place; with more, that text goes to several.
 TEXTS_PER_PLACE = 500
 
+#: Shingles of a family that one task holds, and those that stream past them.
+HELD_SHINGLES, PASSING_SHINGLES = 250_000, 500_000
+
 #: Up to this many ids are sent to all tasks to select texts; beyond, texts are joined by shuffling.
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 500_000
 
 _MULTIPLIERS = powers(0xD1342543DE82EF95, SKETCH_BITS + 1)[1:]
 
@@ -179,16 +182,21 @@ def _node_hash(hashes: np.ndarray, starts: np.ndarray | None = None) -> np.ndarr
     return mix(np.add.reduceat(mix(hashes + np.uint64(1)), np.zeros(1, np.int64) if starts is None else starts))
 
 
+def _texts_at(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """wanted with the texts of its doc_ids, each place in one task, those that follow last."""
+    wanted = cut_lineage(wanted)
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    return docs.select("doc_id", "text").join(wanted, "doc_id").repartition("place").sortWithinPartitions("place", "follows")
+
+
 def confirm_links(pairs: DataFrame, docs: DataFrame, ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough. ids has one doc_id for each node."""
     places = F.ceil(F.col("count") / TEXTS_PER_PLACE)
     placed = pairs.join(pairs.groupBy("a").count(), "a").withColumn("place", F.xxhash64("a", F.pmod(F.xxhash64("b"), places)))
     first = placed.select(F.col("a").alias("node"), "place", F.lit(False).alias("follows")).distinct()
     roles = first.unionByName(placed.select(F.col("b").alias("node"), "place", F.lit(True).alias("follows")))
-    wanted = cut_lineage(roles.join(ids, "node"))
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("place", "follows", "node", "text")
+    texts = _texts_at(roles.join(ids, "node"), docs).select("place", "follows", "node", "text")
 
     def confirm(batches):
         place, a, against = None, None, None
@@ -211,7 +219,83 @@ def confirm_links(pairs: DataFrame, docs: DataFrame, ids: DataFrame, shingle_wor
             columns = np.array(good, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
 
-    return texts.repartition("place").sortWithinPartitions("place", "follows").mapInArrow(confirm, "a long, b long").distinct()
+    return texts.mapInArrow(confirm, "a long, b long").distinct()
+
+
+def families(large: DataFrame, centers: DataFrame) -> DataFrame:
+    """large with nodes merged into the largest one that their center is in.
+
+    Similar documents share many nodes. Merged, these are few, and who shared one still does.
+    """
+    sizes = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"))
+    largest = large.join(sizes, "path").groupBy("node").agg(F.max_by("path", F.struct("size", "path")).alias("family"))
+    merged = centers.select("path", "node").join(largest, "node").select("path", "family")
+    return large.join(merged, "path").select(F.col("family").alias("path"), "node", "n_shingles").distinct()
+
+
+def link_components(members: DataFrame, docs: DataFrame, ids: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of one family that are in different components so far.
+
+    Those outside the family's largest component are held in blocks, and all members stream past.
+    A member gets one link to each component that it belongs with.
+    """
+    outside = _outside(members)
+    blocks = outside.groupBy("path").agg(F.ceil(F.sum("n_shingles") / HELD_SHINGLES).alias("blocks"))
+    parts = members.groupBy("path").agg(F.ceil(F.sum("n_shingles") / PASSING_SHINGLES).alias("parts"))
+    grid = blocks.join(parts, "path")
+    own = lambda count: F.pmod(F.xxhash64("node"), count)
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    held = outside.join(grid, "path").withColumn("block", own("blocks")).withColumn("part", every("parts"))
+    passing = members.join(grid, "path").withColumn("part", own("parts")).withColumn("block", every("blocks"))
+    row = ["node", "node_component", F.xxhash64("path", "block", "part").alias("place")]
+    roles = held.select(*row, F.lit(False).alias("follows")).unionByName(passing.select(*row, F.lit(True).alias("follows")))
+    texts = _texts_at(roles.join(ids, "node"), docs).select("place", "follows", "node", "node_component", "text")
+
+    def link(batches):
+        place, block, held = None, None, []
+        for batch in batches:
+            places, follows = batch.column("place").to_pylist(), batch.column("follows").to_pylist()
+            nodes, components = batch.column("node").to_numpy(), batch.column("node_component").to_numpy()
+            done, good = 0, []
+            for count, bounds, hashes in _sets_of(batch.column("text"), shingle_words):
+                for row in range(done, done + count):
+                    own = hashes[bounds[row - done] : bounds[row - done + 1]]
+                    if not len(own) or _node_hash(own)[0] != nodes[row].view(np.uint64):
+                        continue
+                    if places[row] != place:
+                        place, block, held = places[row], None, []
+                    if not follows[row]:
+                        held.append((nodes[row], components[row], own.copy()))
+                    elif held:
+                        block = block or SetBlock([h[2] for h in held])
+                        others = {held[i][1]: held[i][0] for i in block.similar(own, percent)}
+                        good += [(other, nodes[row]) for component, other in others.items() if component != components[row]]
+                done += count
+            columns = np.array(good, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b"])
+
+    return texts.mapInArrow(link, "a long, b long").distinct()
+
+
+class SetBlock:
+    """Sets of hashes that another set is compared with at once."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(s) for s in sets])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.hashes, self.at = np.unique(np.concatenate(sets), return_inverse=True)
+        self.shared = np.zeros(len(self.hashes), np.int32)
+
+    def similar(self, own: np.ndarray, percent: int) -> list[int]:
+        """Which sets share with own at least percent of the hashes that either has."""
+        place = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+        place = place[self.hashes[place] == own]
+        if 100 * len(place) < percent * len(own):
+            return []
+        self.shared[place] = 1
+        common = np.add.reduceat(self.shared[self.at], self.starts)
+        self.shared[place] = 0
+        return np.flatnonzero(100 * common >= percent * (self.sizes + len(own) - common)).tolist()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -247,10 +331,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         known = groups.select(F.col("node").alias(node), F.col("component").alias(f"{node}_component"))
         return rows.join(known, node, "left").withColumn(f"{node}_component", F.coalesce(f"{node}_component", node))
 
-    def linked(rest: DataFrame) -> tuple[DataFrame, DataFrame]:
-        more = cut_lineage(links.unionByName(confirm_links(rest, docs, ids, shingle_words, percent)))
-        return more, cut_lineage(connected_components(more))
-
     # Then only what still lies between different components: first by way of the central members.
     apart = F.col("x.node_component") != F.col("y.node_component")
     central = cut_lineage(placed(central))
@@ -261,17 +341,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     rest = placed(placed(candidates, "a"), "b").filter("a_component <> b_component").select("a", "b")
     rest = cut_lineage(rest.unionByName(to_central.select("a", "b")).unionByName(between).distinct())
     if not rest.isEmpty():
-        links, groups = linked(rest)
-
-    # Last all pairs. Each is met in the first node that both share: before has a member's earlier ones.
-    paths = large.groupBy("node").agg(F.collect_set("path").alias("paths"))
-    members = placed(large).join(paths, "node").withColumn("before", F.expr("filter(paths, p -> p < path)")).drop("paths")
-    members = cut_lineage(members)
-    new = ~F.arrays_overlap("x.before", "y.before")
-    met = _pairs(_outside(members), members, apart, percent).filter(new).select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-    met = cut_lineage(met.distinct())
-    if not met.isEmpty():
-        links, groups = linked(met)
+        links = cut_lineage(links.unionByName(confirm_links(rest, docs, ids, shingle_words, percent)))
+        groups = cut_lineage(connected_components(links))
+
+    # Last whole families, as far as they are still in different components.
+    members = cut_lineage(placed(families(large, centers)))
+    more = cut_lineage(link_components(members, docs, ids, shingle_words, percent))
+    if not more.isEmpty():
+        groups = cut_lineage(connected_components(links.unionByName(more)))
 
     joined = ids.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -58,6 +58,26 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in found) == _groups(rows, 80)
 
 
+def test_family_of_pairs_below_the_limit(spark, monkeypatch):
+    # Made-up texts that differ from one base by five words each: few pairs reach 80 %, all come close.
+    base = _text(110)
+    rows = [(i, _edited(base, 5)) for i in range(300)]
+    written, keep = [], near_duplicates.cut_lineage
+
+    def counted(df):
+        kept = keep(df)
+        written.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(near_duplicates, "cut_lineage", counted)
+    monkeypatch.setattr(near_duplicates, "HELD_SHINGLES", 9000, raising=False)
+    monkeypatch.setattr(near_duplicates, "PASSING_SHINGLES", 9000, raising=False)
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in found) == _groups(rows, 80)
+    # A document has up to 72 paths, but isn't written once for each of the 299 others.
+    assert max(written) < 72 * len(rows)
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(1, _long := _text(90)), (2, _long), (3, _text(90)), (3, "x"), (4, None)], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()) == [1, 3, 4]
