@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomstar.llm import benchmark_templates, byte_pairs, near_duplicates, pseudonyms, quality_rules
-from loomstar.session import scratch_path
+from loomstar.session import cut_lineage, scratch_path
 from loomstar.sources.tables import read_table
 
 
@@ -44,7 +44,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     A null text has no tokens. The digest equals that of the text if the ids stand for all of it.
     """
     vocabulary = byte_pairs.share_vocabulary(spark)
-    encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text")
+    # Written between, so that a task has one Python process at a time, not one for each direction.
+    encoded = cut_lineage(byte_pairs.encode_documents(docs.select("doc_id", "text"), vocabulary).drop("text"))
     decoded = byte_pairs.decode_documents(encoded, vocabulary)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -32,7 +32,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 #: Texts encoded together hold about this many bytes. More of them share more pieces.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
+
+#: Rows whose bytes are decoded before they leave a task.
+DECODED_ROWS = 1000
 
 #: Bytes that surely begin a visible character: no control, and no first byte of a wide space.
 _VISIBLE = np.ones(256, bool)
@@ -204,7 +207,7 @@ class BytePairCodec:
         A space before a visible character always begins a pre-token. Texts are cut there, and
         each distinct piece is encoded once.
         """
-        starts, ends, hashes, texts, cuts = [], [], [], [], []
+        starts, ends, hashes, cuts, pieces, counts, known = [], [], [], [], [], [], 0
         for first, last in slices(offsets):
             base = offsets[first]
             part, edges = data[base : offsets[last]], offsets[first : last + 1] - base
@@ -214,19 +217,23 @@ class BytePairCodec:
             inner = cut.copy()
             cut[edges] = True
             at = np.flatnonzero(cut)
-            starts.append(at[:-1] + base)
-            ends.append(at[1:] + base)
-            hashes.append(range_hashes(prefix_hashes(part), at[:-1], at[1:]))
-            cuts.append(inner[at[:-1]])
-            texts.append(np.searchsorted(edges, at[:-1], "right") - 1 + first)
+            # Only distinct pieces are kept of each slice, and a number for every piece.
+            distinct, sample, piece = np.unique(range_hashes(prefix_hashes(part), at[:-1], at[1:]), return_index=True, return_inverse=True)
+            starts.append(at[sample] + base)
+            ends.append(at[sample + 1] + base)
+            hashes.append(distinct)
+            cuts.append(inner[at[sample]])
+            pieces.append((piece + known).astype(np.int32))
+            counts.append(np.diff(np.searchsorted(at[:-1], edges)))
+            known += len(distinct)
         if not starts:
-            return np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
-        start, end, text, cut = map(np.concatenate, (starts, ends, texts, cuts))
-        _, sample, piece = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
+        start, end, cut = map(np.concatenate, (starts, ends, cuts))
+        _, sample, same = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
         # Pieces that begin at a cut can stand side by side and be split in one go. Those at the
         # head of a text can't, as they would grow together with the piece before.
         order = np.argsort(~cut[sample], kind="stable")
-        piece = np.argsort(order)[piece]
+        same = np.argsort(order)[same]
         sample = sample[order]
         joined = int(cut[sample].sum())
         size = end[sample] - start[sample]
@@ -241,7 +248,12 @@ class BytePairCodec:
         total = np.concatenate(([0], np.cumsum(tokens)))
         begin = total[np.searchsorted(np.cumsum(lengths) - lengths, np.cumsum(size) - size)]
         count = np.diff(np.concatenate((begin, total[-1:])))
-        return ids[ragged(begin[piece], count[piece])], np.bincount(text, count[piece], len(offsets) - 1).astype(np.int64)
+        ids, found, tokens = ids.astype(np.int32), [], []
+        for piece, number in zip(pieces, counts, strict=True):
+            piece = same[piece]
+            found.append(ids[ragged(begin[piece], count[piece])])
+            tokens.append(np.diff(np.concatenate(([0], np.cumsum(count[piece])))[np.concatenate(([0], np.cumsum(number)))]))
+        return np.concatenate(found), np.concatenate(tokens)
 
     def encode_column(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """encode for groups of a column's texts, in order."""
@@ -287,7 +299,7 @@ def encode_documents(docs: DataFrame, vocabulary, text_col: str = "text", ids_co
                 rows = batch.slice(done, len(counts)).select(kept)
                 done += len(counts)
                 ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*kept, ids_col])
 
     return docs.mapInArrow(encode, schema)
@@ -301,8 +313,10 @@ def decode_documents(docs: DataFrame, vocabulary, ids_col: str = "token_ids", by
     def decode(batches):
         codec = worker_codec(vocabulary)
         for batch in batches:
-            decoded = pa.array((codec.decode(ids.as_py() or ()) for ids in batch.column(ids_col)), pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, decoded], [*kept, bytes_col])
+            for first in range(0, len(batch), DECODED_ROWS):
+                rows = batch.slice(first, DECODED_ROWS)
+                decoded = pa.array((codec.decode(ids.as_py() or ()) for ids in rows.column(ids_col)), pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.select(kept).columns, decoded], [*kept, bytes_col])
 
     return docs.mapInArrow(decode, schema)
 

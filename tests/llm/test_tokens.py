@@ -4,7 +4,9 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -40,6 +42,21 @@ def test_ids_and_round_trip(spark, encoding):
         assert bytes(row["decoded"]) == (row["text"] or "").encode()
 
 
+def test_memory_of_encoding():
+    # Made-up texts of 8 MB in one batch, as a task gets them.
+    draw = random.Random(4)
+    words = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(2000)]
+    column = pa.array([" ".join(draw.choices(words, k=700)) for _ in range(2000)])
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.VOCABULARY_FILE), "rb") as file:
+        codec = byte_pairs.BytePairCodec(file.read())
+    tracemalloc.start()
+    try:
+        assert sum(len(counts) for _, counts in codec.encode_column(column)) == len(column)
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_digests(spark, encoding):
     docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     for row in byte_pairs.token_digests(docs, byte_pairs.share_vocabulary(spark)).collect():
