@@ -2,8 +2,9 @@
 
 Every document descends several random trees. At a node it takes the branches named by its
 smallest shingles under the node's hash functions, so that similar documents mostly share a path.
-Small nodes are compared exhaustively; larger ones branch again. Documents that still share a
-large node after the last level are one family almost always: they are compared with its most
+Small nodes are compared exhaustively; larger ones branch again, unless their members resemble each
+other: more levels wouldn't part them. Documents that share such a node, or still share a large one
+after the last level, are one family almost always: they are compared with its most
 central member, and those that this doesn't join with the rest with the closest of several central
 ones. What then still isn't joined is compared with the whole family, each text with a block of others
 at once, so no pair is ever a row.
@@ -34,6 +35,10 @@ TREES, BRANCHES, LEVELS = 8, 3, 3
 #: Documents in a node that are compared with each other.
 SMALL_NODE = 32
 
+#: In how many of 64 sketch bits members of a large node differ from its majority, on average, if
+#: they are a family. Unrelated texts differ in about 28, two texts at a similarity of 0.8 in 6.4.
+FAMILY_SPREAD = 8
+
 #: Central members of a large node that stand for it before all are compared.
 CENTRAL = 32
 
@@ -134,13 +139,25 @@ def _pairs(left: DataFrame, right: DataFrame, apart: Column, percent: int) -> Da
     return left.alias("x").join(right.alias("y"), (F.col("x.path") == F.col("y.path")) & apart & _alike(percent))
 
 
+def _sketch_bit(i: int) -> Column:
+    """Bit i of the first 64 in a sketch."""
+    return F.shiftright(F.get("sketch", F.lit(0)), i).bitwiseAND(F.lit(1))
+
+
+def family_nodes(large: DataFrame) -> DataFrame:
+    """The paths of those large nodes whose members resemble each other."""
+    ones = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(_sketch_bit(i)).alias(f"bit{i}") for i in range(64)])
+    differing = sum((F.least(F.col(f"bit{i}"), F.col("size") - F.col(f"bit{i}")) for i in range(64)), F.lit(0))
+    return ones.filter(differing <= FAMILY_SPREAD * F.col("size")).select("path")
+
+
 def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(candidate pairs from small nodes, members of large last nodes)."""
+    """(candidate pairs from small nodes, members of families and of large last nodes)."""
     # Most documents share no path with any other, so paths travel alone until their sizes are known.
     about = nodes.select("node", "n_shingles", "sketch")
     paths = nodes.select("node", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     paths = paths.withColumn("path", F.xxhash64("tree", "token")).drop("token")
-    found = None
+    found, ended = None, []
     for level in range(1, LEVELS + 1):
         sizes = paths.groupBy("path").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
         paths = cut_lineage(paths.join(sizes, "path"))
@@ -150,18 +167,24 @@ def descend_trees(nodes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
         paths = paths.filter(F.col("size") > SMALL_NODE).drop("size")
         if level == LEVELS or paths.isEmpty():
             break
+        # A family would take all its branches together, at each level three times as many.
+        tight = cut_lineage(family_nodes(paths.join(about, "node")))
+        ended.append(paths.join(tight, "path", "left_semi").select("path", "node"))
+        paths = paths.join(tight, "path", "left_anti")
         branch = [(F.col("tree") * 5 + 3 * level + i) % (HASHES - TREES) + TREES for i in range(BRANCHES)]
         tokens = F.array(*[F.struct(F.lit(i).alias("i"), F.get("tokens", b).alias("token")) for i, b in enumerate(branch)])
         paths = paths.join(nodes.select("node", "tokens"), "node").withColumn("next", F.explode(tokens))
-        paths = paths.select("node", "tree", F.xxhash64("path", "next.i", "next.token").alias("path"))
-    return found.distinct(), paths.select("path", "node").join(about, "node")
+        paths = cut_lineage(paths.select("node", "tree", F.xxhash64("path", "next.i", "next.token").alias("path")))
+    large = paths.select("path", "node")
+    for family in ended:
+        large = large.unionByName(family)
+    return found.distinct(), large.join(about, "node")
 
 
 def central_members(large: DataFrame) -> DataFrame:
     """The CENTRAL members of each large node, by place from 1, that are closest to the majority in every one of 64 sketch bits."""
     part = F.get("sketch", F.lit(0))
-    bit = lambda i: F.shiftright(part, i).bitwiseAND(F.lit(1))
-    majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(bit(i)).alias(f"bit{i}") for i in range(64)])
+    majority = large.groupBy("path").agg(F.count(F.lit(1)).alias("size"), *[F.sum(_sketch_bit(i)).alias(f"bit{i}") for i in range(64)])
     center = F.lit(0).cast("long")
     for i in range(64):
         center = center.bitwiseOR(F.when(2 * F.col(f"bit{i}") > F.col("size"), F.shiftleft(F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long")))
@@ -370,7 +393,9 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: in
     Of rows that repeat that doc_id one stays. Rows without doc_id all stay.
     """
     groups = cut_lineage(near_duplicate_groups(docs, shingle_words, percent).filter("doc_id is not null"))
-    dropped = groups.filter("not kept").select("doc_id").distinct()
+    dropped = cut_lineage(groups.filter("not kept").select("doc_id").distinct())
+    if dropped.count() <= BROADCAST_IDS:
+        dropped = F.broadcast(dropped)  # else every text would be shuffled
     repeated = groups.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():

@@ -78,6 +78,28 @@ def test_family_of_pairs_below_the_limit(spark, monkeypatch):
     assert max(written) < 72 * len(rows)
 
 
+def test_a_family_takes_each_tree_once(spark):
+    # Made-up near copies of one text, and as many others that share only a passage with each other.
+    base, passage = _text(200), _text(60)
+    rows = [(i, _edited(base, 3) if i % 2 else f"{passage} {_text(140)}") for i in range(200)]
+    sketches = near_duplicates.sketch_documents(spark.createDataFrame(rows, "doc_id long, text string"), 5).cache()
+    _, large = near_duplicates.descend_trees(sketches, 80)
+    copies = large.join(sketches.filter("doc_id % 2 = 1").select("node"), "node", "left_semi").groupBy("node").count().collect()
+    assert len(copies) > 80 and max(r["count"] for r in copies) <= near_duplicates.TREES
+
+
+def test_texts_stay_in_place_when_copies_are_dropped(spark, capsys):
+    docs = spark.createDataFrame([(1, _copied := _text(90)), (2, _copied), (3, _text(90))], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near_duplicates.without_near_duplicates(docs).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_one_of_each_group_stays(spark):
     docs = spark.createDataFrame([(1, _long := _text(90)), (2, _long), (3, _text(90)), (3, "x"), (4, None)], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in near_duplicates.without_near_duplicates(docs).collect()) == [1, 3, 4]
